@@ -1,7 +1,479 @@
-"""DuckDB statements that state what the jobs return, for tests.
+r"""DuckDB statements that state what the jobs return, for tests.
 
 Each constant is a query over views named after the tables (``titles``,
 ``ratings``, ``crew``, ``principals``, ``people``, ``rating_updates``,
-``dump_lines``).  Ranks pin the order among rows that tie on every ranking
-key by the remaining columns, as the Spark jobs do.
+``dump_lines``).  They are written the plain way -- join every ranked row
+to every matching row and count -- so they check the Spark plans, which
+pre-aggregate and distribute the same work differently.  Ranks pin the
+order among rows that tie on every ranking key by the remaining columns,
+as the Spark jobs do.  ``'\N'`` is the two characters backslash, N.
 """
+
+# Rated movies, the mean over them, and the rows with at least 50 votes.
+_SCORED = r"""
+WITH rated AS (
+  SELECT r.titleId, r.averageRating, r.numberOfVotes, t.primaryTitle
+  FROM titles t JOIN ratings r ON t.titleId = r.titleId
+  WHERE t.titleType = 'movie'),
+mean AS (SELECT CAST(sum(numberOfVotes) AS DOUBLE) / count(numberOfVotes) AS m FROM rated),
+scored AS (
+  SELECT rated.*, (CAST(numberOfVotes AS DOUBLE) / mean.m) * averageRating AS rankingValue
+  FROM rated, mean WHERE numberOfVotes >= 50),
+ranking AS (
+  SELECT titleId, averageRating, numberOfVotes, primaryTitle, rankingValue,
+         CAST(row_number() OVER (ORDER BY rankingValue DESC NULLS LAST, numberOfVotes DESC,
+              titleId ASC, averageRating ASC NULLS FIRST, primaryTitle ASC NULLS FIRST) AS INTEGER) AS rank
+  FROM scored)
+"""
+
+
+def _tokens(col: str) -> str:
+    return (
+        rf"CASE WHEN {col} IS NULL OR {col} = '' OR {col} = '\N' OR rtrim({col}, ',') = '' "
+        rf"THEN CAST([] AS VARCHAR[]) ELSE string_split(rtrim({col}, ','), ',') END"
+    )
+
+
+# Credit rows of every ranked row (``basis``), one per credit.
+def _credit_rows(basis: str) -> str:
+    return rf""",
+lists AS (SELECT c.titleId, c.directorIds, c.writerIds FROM {basis} b JOIN crew c ON b.titleId = c.titleId),
+credit AS (
+  SELECT 'director' AS role, unnest({_tokens('directorIds')}) AS personId FROM lists
+  UNION ALL
+  SELECT 'writer' AS role, unnest({_tokens('writerIds')}) AS personId FROM lists
+  UNION ALL
+  SELECT 'principal' AS role, p.principalId AS personId
+  FROM {basis} b JOIN principals p ON b.titleId = p.titleId WHERE p.principalId IS NOT NULL),
+counts AS (
+  SELECT personId,
+         CAST(count(*) AS BIGINT) AS totalCredits,
+         CAST(count(*) FILTER (WHERE role = 'director') AS BIGINT) AS directorCredits,
+         CAST(count(*) FILTER (WHERE role = 'writer') AS BIGINT) AS writerCredits,
+         CAST(count(*) FILTER (WHERE role = 'principal') AS BIGINT) AS principalCredits
+  FROM credit GROUP BY personId)
+"""
+
+
+_LEADERBOARD = """
+SELECT pe.primaryName AS name, c.totalCredits, c.directorCredits, c.writerCredits, c.principalCredits
+FROM counts c JOIN people pe ON c.personId = pe.personId
+ORDER BY c.totalCredits DESC, name ASC NULLS FIRST, c.personId
+"""
+
+RATED_MOVIES = _SCORED + "SELECT * FROM rated"
+
+MEAN_VOTES = _SCORED + "SELECT m AS averageNumberOfVotes FROM mean"
+
+WEIGHTED_SCORES = (
+    _SCORED
+    + """SELECT titleId, numberOfVotes, averageRating,
+       (CAST(numberOfVotes AS DOUBLE) / mean.m) * averageRating AS rankingValue
+FROM rated, mean"""
+)
+
+MOVIE_RANKING = _SCORED + "SELECT * FROM ranking ORDER BY rank"
+
+TOP20_MOVIES = _SCORED + "SELECT * FROM ranking WHERE rank <= 20 ORDER BY rank"
+
+RANKING_SUPPLIED_MEAN = """
+SELECT titleId, averageRating, numberOfVotes,
+       (CAST(numberOfVotes AS DOUBLE) / 60.0) * averageRating AS rankingValue,
+       CAST(row_number() OVER (ORDER BY (CAST(numberOfVotes AS DOUBLE) / 60.0) * averageRating DESC NULLS LAST,
+            numberOfVotes DESC, titleId ASC, averageRating ASC NULLS FIRST) AS INTEGER) AS rank
+FROM ratings WHERE numberOfVotes >= 50
+ORDER BY rank
+"""
+
+RANKING_PER_TITLE_TYPE = r"""
+WITH rated AS (
+  SELECT t.titleType, r.titleId, r.averageRating, r.numberOfVotes, t.primaryTitle
+  FROM titles t JOIN ratings r ON t.titleId = r.titleId WHERE t.titleType IS NOT NULL),
+means AS (
+  SELECT titleType, CAST(sum(numberOfVotes) AS DOUBLE) / count(numberOfVotes) AS m
+  FROM rated GROUP BY titleType),
+scored AS (
+  SELECT rated.*, (CAST(numberOfVotes AS DOUBLE) / means.m) * averageRating AS rankingValue
+  FROM rated JOIN means ON rated.titleType = means.titleType WHERE numberOfVotes >= 50)
+SELECT titleType, titleId, averageRating, numberOfVotes, primaryTitle, rankingValue,
+       CAST(row_number() OVER (PARTITION BY titleType ORDER BY rankingValue DESC NULLS LAST,
+            numberOfVotes DESC, titleId ASC, averageRating ASC NULLS FIRST,
+            primaryTitle ASC NULLS FIRST) AS INTEGER) AS rank
+FROM scored
+"""
+
+SPLIT_ID_LIST = f"""
+SELECT titleId, {_tokens('directorIds')} AS directorList, {_tokens('writerIds')} AS writerList FROM crew
+"""
+
+CREW_PERSON_ROWS = f"""
+SELECT titleId, 'director' AS role, unnest({_tokens('directorIds')}) AS personId FROM crew
+UNION ALL
+SELECT titleId, 'writer' AS role, unnest({_tokens('writerIds')}) AS personId FROM crew
+"""
+
+DIRECTOR_CREDITS = (
+    _SCORED
+    + f"""
+SELECT personId, CAST(count(*) AS BIGINT) AS directorCredits
+FROM (SELECT unnest({_tokens('c.directorIds')}) AS personId
+      FROM scored s JOIN crew c ON s.titleId = c.titleId)
+GROUP BY personId"""
+)
+
+WRITER_CREDITS = (
+    _SCORED
+    + f"""
+SELECT personId, CAST(count(*) AS BIGINT) AS writerCredits
+FROM (SELECT unnest({_tokens('c.writerIds')}) AS personId
+      FROM scored s JOIN crew c ON s.titleId = c.titleId)
+GROUP BY personId"""
+)
+
+PRINCIPAL_CREDITS = (
+    _SCORED
+    + """
+SELECT p.principalId AS personId, CAST(count(p.principalId) AS BIGINT) AS principalCredits
+FROM scored s JOIN principals p ON s.titleId = p.titleId
+GROUP BY p.principalId"""
+)
+
+COUNT_BY_PERSON = """
+SELECT principalId AS personId, CAST(count(principalId) AS BIGINT) AS credits
+FROM principals GROUP BY principalId
+"""
+
+PERSON_CREDIT_COUNTS = _SCORED + _credit_rows("scored") + "SELECT * FROM counts"
+
+CREDIT_LEADERBOARD = _SCORED + _credit_rows("scored") + _LEADERBOARD
+
+CREDIT_LEADERBOARD_TOP20 = (
+    _SCORED
+    + ", top AS (SELECT * FROM ranking WHERE rank <= 20)"
+    + _credit_rows("top")
+    + _LEADERBOARD
+)
+
+ORPHAN_CREDIT_IDS = (
+    _SCORED
+    + _credit_rows("scored")
+    + "SELECT * FROM counts WHERE personId NOT IN (SELECT personId FROM people WHERE personId IS NOT NULL)"
+)
+
+ROLE_LEADERBOARDS = (
+    _SCORED
+    + _credit_rows("scored")
+    + """,
+named AS (
+  SELECT c.*, pe.primaryName AS name FROM counts c JOIN people pe ON c.personId = pe.personId),
+per_role AS (
+  SELECT 'director' AS role, name, directorCredits AS credits, totalCredits, personId FROM named WHERE directorCredits > 0
+  UNION ALL
+  SELECT 'writer', name, writerCredits, totalCredits, personId FROM named WHERE writerCredits > 0
+  UNION ALL
+  SELECT 'principal', name, principalCredits, totalCredits, personId FROM named WHERE principalCredits > 0),
+numbered AS (
+  SELECT role, CAST(row_number() OVER (PARTITION BY role ORDER BY credits DESC, name ASC NULLS FIRST,
+         personId) AS INTEGER) AS position, name, credits, totalCredits
+  FROM per_role)
+SELECT * FROM numbered WHERE position <= 20"""
+)
+
+DOUBLE_COUNTED_CREDITS = (
+    _SCORED
+    + f""",
+titles_ranked AS (SELECT DISTINCT titleId FROM scored),
+crew_ids AS (
+  SELECT c.titleId, 'director' AS role, unnest({_tokens('c.directorIds')}) AS personId
+  FROM titles_ranked t JOIN crew c ON t.titleId = c.titleId
+  UNION ALL
+  SELECT c.titleId, 'writer' AS role, unnest({_tokens('c.writerIds')}) AS personId
+  FROM titles_ranked t JOIN crew c ON t.titleId = c.titleId),
+crew_roles AS (
+  SELECT titleId, personId, bool_or(role = 'director') AS d, bool_or(role = 'writer') AS w
+  FROM crew_ids GROUP BY titleId, personId),
+billed AS (
+  SELECT DISTINCT p.titleId, p.principalId AS personId
+  FROM titles_ranked t JOIN principals p ON t.titleId = p.titleId WHERE p.principalId IS NOT NULL)
+SELECT c.titleId, c.personId,
+       CASE WHEN d AND w THEN 'both' WHEN d THEN 'director' ELSE 'writer' END AS crew_role
+FROM crew_roles c JOIN billed b ON c.titleId = b.titleId AND c.personId = b.personId"""
+)
+
+HEAVY_CREDIT_HOLDERS = """
+WITH counts AS (
+  SELECT principalId AS personId, CAST(count(*) AS BIGINT) AS credits
+  FROM principals WHERE principalId IS NOT NULL GROUP BY principalId)
+SELECT * FROM counts WHERE credits >= 0.01 * (SELECT sum(credits) FROM counts)
+"""
+
+CREW_LIST_ANOMALIES = r"""
+WITH lists AS (
+  SELECT titleId, 'directorIds' AS list, directorIds AS value FROM crew
+  UNION ALL
+  SELECT titleId, 'writerIds' AS list, writerIds AS value FROM crew),
+flagged AS (
+  SELECT titleId, list, value,
+         suffix(value, ',') AS trailing_comma,
+         (contains(value, ',,') OR prefix(value, ',')) AS empty_token,
+         (len(list_distinct(list_filter(string_split(rtrim(value, ','), ','), lambda x: x <> '')))
+          < len(list_filter(string_split(rtrim(value, ','), ','), lambda x: x <> ''))) AS repeated_id,
+         regexp_matches(value, '[\s\v\p{Z}]') AS blank
+  FROM lists WHERE value IS NOT NULL AND value <> '' AND value <> '\N')
+SELECT * FROM flagged WHERE trailing_comma OR empty_token OR repeated_id OR blank
+"""
+
+SHARED_NAMES = """
+SELECT primaryName AS name, CAST(count(DISTINCT personId) AS BIGINT) AS persons
+FROM people WHERE primaryName IS NOT NULL
+GROUP BY primaryName HAVING count(DISTINCT personId) >= 2
+"""
+
+MOVIE_TYPE_VARIANTS = """
+WITH v AS (SELECT titleType, titleId FROM titles
+           WHERE lower(trim(titleType)) = 'movie' AND titleType <> 'movie')
+SELECT titleType,
+       CAST(count(*) AS BIGINT) AS titles_rows,
+       CAST((SELECT count(*) FROM v v2 JOIN ratings r ON v2.titleId = r.titleId
+             WHERE v2.titleType = v.titleType) AS BIGINT) AS rated_rows
+FROM v GROUP BY titleType
+"""
+
+UNMATCHED_RATINGS = """
+SELECT r.* FROM ratings r
+WHERE NOT EXISTS (SELECT 1 FROM titles t WHERE t.titleId = r.titleId)
+"""
+
+REPEATED_TITLE_IDS = """
+WITH t AS (
+  SELECT 'titles' AS source, titleId, CAST(count(*) AS BIGINT) AS rows,
+         CAST(count(DISTINCT (titleId, titleType, primaryTitle, originalTitle, isAdult, startYear,
+                              endYear, runtimeMinutes, genres)) AS BIGINT) AS distinct_rows
+  FROM titles GROUP BY titleId),
+r AS (
+  SELECT 'ratings', titleId, CAST(count(*) AS BIGINT),
+         CAST(count(DISTINCT (titleId, averageRating, numberOfVotes)) AS BIGINT)
+  FROM ratings GROUP BY titleId),
+c AS (
+  SELECT 'crew', titleId, CAST(count(*) AS BIGINT),
+         CAST(count(DISTINCT (titleId, directorIds, writerIds)) AS BIGINT)
+  FROM crew GROUP BY titleId)
+SELECT * FROM (SELECT * FROM t UNION ALL SELECT * FROM r UNION ALL SELECT * FROM c) WHERE rows > 1
+"""
+
+REPORT_PREVIEW_RANKING = (
+    _SCORED
+    + """,
+texts AS (
+  SELECT rank AS r,
+         coalesce(CAST(titleId AS VARCHAR), 'null') AS titleId,
+         coalesce(CAST(averageRating AS VARCHAR), 'null') AS averageRating,
+         coalesce(CAST(numberOfVotes AS VARCHAR), 'null') AS numberOfVotes,
+         coalesce(CAST(primaryTitle AS VARCHAR), 'null') AS primaryTitle,
+         coalesce(CAST(rankingValue AS VARCHAR), 'null') AS rankingValue,
+         CAST(rank AS VARCHAR) AS rank
+  FROM ranking WHERE rank <= 20)
+SELECT
+  CASE WHEN length(titleId) > 20 THEN substr(titleId, 1, 17) || '...' ELSE titleId END AS titleId,
+  CASE WHEN length(averageRating) > 20 THEN substr(averageRating, 1, 17) || '...' ELSE averageRating END AS averageRating,
+  CASE WHEN length(numberOfVotes) > 20 THEN substr(numberOfVotes, 1, 17) || '...' ELSE numberOfVotes END AS numberOfVotes,
+  CASE WHEN length(primaryTitle) > 20 THEN substr(primaryTitle, 1, 17) || '...' ELSE primaryTitle END AS primaryTitle,
+  CASE WHEN length(rankingValue) > 20 THEN substr(rankingValue, 1, 17) || '...' ELSE rankingValue END AS rankingValue,
+  rank
+FROM texts ORDER BY r"""
+)
+
+REPORT_PREVIEW_CREDITS = (
+    _SCORED
+    + _credit_rows("scored")
+    + """,
+board AS (
+  SELECT CAST(row_number() OVER (ORDER BY c.totalCredits DESC, pe.primaryName ASC NULLS FIRST,
+              c.personId) AS INTEGER) AS position,
+         coalesce(pe.primaryName, 'null') AS name,
+         CAST(c.totalCredits AS VARCHAR) AS totalCredits, CAST(c.directorCredits AS VARCHAR) AS directorCredits,
+         CAST(c.writerCredits AS VARCHAR) AS writerCredits, CAST(c.principalCredits AS VARCHAR) AS principalCredits
+  FROM counts c JOIN people pe ON c.personId = pe.personId)
+SELECT position,
+       CASE WHEN length(name) > 20 THEN substr(name, 1, 17) || '...' ELSE name END AS name,
+       totalCredits, directorCredits, writerCredits, principalCredits
+FROM board WHERE position <= 20 ORDER BY position"""
+)
+
+# The feed: newest snapshot per title, and ratings merged with it.
+_MERGED = """
+WITH latest AS (
+  SELECT titleId, averageRating, numberOfVotes, snapshot_at, update_id
+  FROM rating_updates
+  QUALIFY row_number() OVER (PARTITION BY titleId
+                             ORDER BY snapshot_at DESC, received_at DESC, update_id DESC) = 1),
+merged AS (
+  SELECT titleId, averageRating, numberOfVotes FROM ratings
+  WHERE titleId NOT IN (SELECT titleId FROM latest)
+  UNION ALL
+  SELECT titleId, averageRating, numberOfVotes FROM latest)
+"""
+
+LATEST_RATING_PER_TITLE = _MERGED + "SELECT * FROM latest"
+
+RATINGS_UPSERT = _MERGED + "SELECT * FROM merged"
+
+_SCORED_AFTER_UPDATES = (
+    _MERGED
+    + r""",
+rated AS (
+  SELECT r.titleId, r.averageRating, r.numberOfVotes, t.primaryTitle
+  FROM titles t JOIN merged r ON t.titleId = r.titleId
+  WHERE t.titleType = 'movie'),
+mean AS (SELECT CAST(sum(numberOfVotes) AS DOUBLE) / count(numberOfVotes) AS m FROM rated),
+scored AS (
+  SELECT rated.*, (CAST(numberOfVotes AS DOUBLE) / mean.m) * averageRating AS rankingValue
+  FROM rated, mean WHERE numberOfVotes >= 50),
+ranking AS (
+  SELECT titleId, averageRating, numberOfVotes, primaryTitle, rankingValue,
+         CAST(row_number() OVER (ORDER BY rankingValue DESC NULLS LAST, numberOfVotes DESC,
+              titleId ASC, averageRating ASC NULLS FIRST, primaryTitle ASC NULLS FIRST) AS INTEGER) AS rank
+  FROM scored)
+"""
+)
+
+RANKING_AFTER_UPDATES = _SCORED_AFTER_UPDATES + "SELECT * FROM ranking ORDER BY rank"
+
+TOP20_AFTER_UPDATES = _SCORED_AFTER_UPDATES + "SELECT * FROM ranking WHERE rank <= 20 ORDER BY rank"
+
+CREDIT_LEADERBOARD_AFTER_UPDATES = _SCORED_AFTER_UPDATES + _credit_rows("scored") + _LEADERBOARD
+
+DEDUP_RATING_UPDATES = "SELECT DISTINCT * FROM rating_updates"
+
+LATE_UPDATE_REPORT = """
+WITH d AS (SELECT DISTINCT * FROM rating_updates)
+SELECT CAST(timezone('UTC', snapshot_at) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(snapshot_at) > 86400000000) AS BIGINT) AS late,
+       CAST(floor(max(epoch_us(received_at) - epoch_us(snapshot_at)) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM d GROUP BY 1
+"""
+
+CONFLICTING_SNAPSHOTS = """
+WITH d AS (SELECT DISTINCT * FROM rating_updates)
+SELECT titleId, snapshot_at,
+       CAST(count(DISTINCT (averageRating, numberOfVotes)) AS BIGINT) AS versions,
+       CAST(count(DISTINCT update_id) AS BIGINT) AS deliveries
+FROM d GROUP BY titleId, snapshot_at
+HAVING count(DISTINCT (averageRating, numberOfVotes)) >= 2
+"""
+
+VOTE_GROWTH = """
+WITH d AS (SELECT DISTINCT * FROM rating_updates WHERE numberOfVotes IS NOT NULL),
+ends AS (
+  SELECT titleId,
+         arg_min(numberOfVotes, (snapshot_at, -epoch_us(received_at), -update_id)) AS first_votes,
+         arg_max(numberOfVotes, (snapshot_at, received_at, update_id)) AS last_votes,
+         CAST(count(DISTINCT update_id) AS BIGINT) AS snapshots
+  FROM d GROUP BY titleId)
+SELECT titleId, first_votes, last_votes, last_votes - first_votes AS gained, snapshots FROM ends
+"""
+
+# Raw dump lines: data lines with the trailing carriage return cut.
+_DATA_LINES = r"""
+WITH data AS (
+  SELECT line_id, dump, file, line_no, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f
+  FROM dump_lines
+  WHERE line_no > 0 AND regexp_replace(line, '\r$', '') <> '')
+"""
+
+_DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+_INTEGER = r"'^[+-]?[0-9]+$'"
+
+
+def _num(expr: str, integral: bool) -> str:
+    pattern = _INTEGER if integral else _DECIMAL
+    target = "BIGINT" if integral else "DOUBLE"
+    return f"CASE WHEN regexp_matches(nullif({expr}, ''), {pattern}) THEN TRY_CAST({expr} AS {target}) END"
+
+
+def _text(i: int) -> str:
+    return f"nullif(f[{i}], '')"
+
+
+SCAN_RATINGS = (
+    _DATA_LINES
+    + f"SELECT {_text(1)} AS titleId, {_num('f[2]', False)} AS averageRating, "
+    + f"{_num('f[3]', True)} AS numberOfVotes FROM data WHERE file = 'ratings'"
+)
+
+SCAN_TITLES = (
+    _DATA_LINES
+    + "SELECT "
+    + ", ".join(
+        f"{_text(i + 1)} AS {c}"
+        for i, c in enumerate(
+            [
+                "titleId",
+                "titleType",
+                "primaryTitle",
+                "originalTitle",
+                "isAdult",
+                "startYear",
+                "endYear",
+                "runtimeMinutes",
+                "genres",
+            ]
+        )
+    )
+    + " FROM data WHERE file = 'titles'"
+)
+
+SCAN_CREW = (
+    _DATA_LINES
+    + f"SELECT {_text(1)} AS titleId, {_text(2)} AS directorIds, {_text(3)} AS writerIds "
+    + "FROM data WHERE file = 'crew'"
+)
+
+SCAN_PRINCIPALS = (
+    _DATA_LINES
+    + f"SELECT {_text(1)} AS titleId, CAST({_num('f[2]', True)} AS INTEGER) AS ordering, "
+    + f"{_text(3)} AS principalId, {_text(4)} AS category, {_text(5)} AS job, {_text(6)} AS characters "
+    + "FROM data WHERE file = 'principals'"
+)
+
+SCAN_NAMES = (
+    _DATA_LINES
+    + "SELECT "
+    + ", ".join(
+        f"{_text(i + 1)} AS {c}"
+        for i, c in enumerate(
+            ["personId", "primaryName", "birthYear", "deathYear", "primaryProfession", "knownForTitles"]
+        )
+    )
+    + " FROM data WHERE file = 'names'"
+)
+
+DUMP_TO_TABLES = (
+    _DATA_LINES
+    + f"SELECT dump, {_text(1)} AS titleId, {_num('f[2]', False)} AS averageRating, "
+    + f"{_num('f[3]', True)} AS numberOfVotes FROM data WHERE file = 'ratings'"
+)
+
+
+def _bad(expr: str, integral: bool) -> str:
+    pattern = _INTEGER if integral else _DECIMAL
+    return rf"({expr} IS NOT NULL AND {expr} <> '' AND {expr} <> '\N' AND NOT regexp_matches({expr}, {pattern}))"
+
+
+DUMP_LINE_VALIDATION = (
+    _DATA_LINES
+    + f""",
+reasons AS (
+  SELECT line_id, dump, file, line_no, 'field_count' AS reason FROM data
+  WHERE len(f) <> CASE file WHEN 'ratings' THEN 3 WHEN 'crew' THEN 3 WHEN 'principals' THEN 6
+                            WHEN 'names' THEN 6 WHEN 'titles' THEN 9 END
+  UNION ALL
+  SELECT line_id, dump, file, line_no, 'bad_number' FROM data
+  WHERE (file = 'ratings' AND ({_bad('f[2]', False)} OR {_bad('f[3]', True)}))
+     OR (file = 'principals' AND {_bad('f[2]', True)})
+  UNION ALL
+  SELECT line_id, dump, file, line_no, 'open_quote' FROM data
+  WHERE len(list_filter(f, lambda x: prefix(x, '"') AND (length(x) = 1 OR NOT suffix(x, '"')))) > 0)
+SELECT * FROM reasons"""
+)
