@@ -93,6 +93,27 @@ RATING_UPDATES = T.StructType(
     ]
 )
 
+DUMP_LINES = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("dump", T.StringType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+# Stored table name -> declared schema.
+TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "titles": TITLES,
+    "ratings": RATINGS,
+    "crew": CREW,
+    "principals": PRINCIPALS,
+    "people": PEOPLE,
+    "rating_updates": RATING_UPDATES,
+    "dump_lines": DUMP_LINES,
+}
+
 # Dump file kind -> declared schema.  A "names" file holds people rows.
 FILE_SCHEMAS: dict[str, T.StructType] = {
     "ratings": RATINGS,

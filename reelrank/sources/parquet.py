@@ -6,12 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.schemas import Tables
+from reelrank.schemas import TABLE_SCHEMAS, Tables
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``<folder>/<name>.parquet``; filters and projections reach the scan."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    """``<folder>/<name>.parquet`` under its declared schema.
+
+    The schema is given, not inferred, so declaring the scan reads no file
+    footer; filters and projections still reach the Parquet reader.
+    """
+    path = os.path.join(folder, f"{name}.parquet")
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def load_catalogue(spark: SparkSession, folder: str) -> Tables:
