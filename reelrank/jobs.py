@@ -316,6 +316,11 @@ def dump_line_validation(spark: SparkSession, folder: str) -> DataFrame:
     return dumps.validate_lines(_lines(spark, folder))
 
 
+def dump_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected dump lines per file and reason."""
+    return dumps.quarantine_counts(dumps.validate_lines(_lines(spark, folder)))
+
+
 def dump_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Store every dump file as five typed tables sliced by dump; return ratings."""
     root = new_folder(spark, "dumps")

@@ -477,3 +477,9 @@ reasons AS (
   WHERE len(list_filter(f, lambda x: prefix(x, '"') AND (length(x) = 1 OR NOT suffix(x, '"')))) > 0)
 SELECT * FROM reasons"""
 )
+
+DUMP_QUARANTINE_COUNTS = (
+    "WITH q AS ("
+    + DUMP_LINE_VALIDATION
+    + ") SELECT file, reason, CAST(count(*) AS BIGINT) AS lines FROM q GROUP BY file, reason"
+)
