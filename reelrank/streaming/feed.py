@@ -15,8 +15,10 @@ that runs twice (written, then stopped before its commit) changes nothing.
   top movies of the ratings merged with the changelog as a new committed
   run of a stored table (see ``reelrank.plans.store``).
 * ``start_daily_counts`` counts snapshots per title and UTC day with a
-  watermark: a day is emitted once the watermark passes it, and rows older
-  than the watermark are dropped.
+  watermark: a day is emitted once the watermark passes its end, and a row
+  is dropped when it is older than the watermark that was in force before
+  the previous batch (Spark's rule for stateful operators, which never
+  drops a row the previous batch could still have counted).
 """
 
 from __future__ import annotations
