@@ -10,8 +10,8 @@ as the Spark jobs do.  ``'\N'`` is the two characters backslash, N.
 """
 
 # Rated movies, the mean over them, and the rows with at least 50 votes.
-_SCORED = r"""
-WITH rated AS (
+SCORED_CTES = r"""
+rated AS (
   SELECT r.titleId, r.averageRating, r.numberOfVotes, t.primaryTitle
   FROM titles t JOIN ratings r ON t.titleId = r.titleId
   WHERE t.titleType = 'movie'),
@@ -25,6 +25,7 @@ ranking AS (
               titleId ASC, averageRating ASC NULLS FIRST, primaryTitle ASC NULLS FIRST) AS INTEGER) AS rank
   FROM scored)
 """
+_SCORED = "WITH " + SCORED_CTES
 
 
 def _tokens(col: str) -> str:
@@ -35,7 +36,7 @@ def _tokens(col: str) -> str:
 
 
 # Credit rows of every ranked row (``basis``), one per credit.
-def _credit_rows(basis: str) -> str:
+def credit_rows_ctes(basis: str) -> str:
     return rf""",
 lists AS (SELECT c.titleId, c.directorIds, c.writerIds FROM {basis} b JOIN crew c ON b.titleId = c.titleId),
 credit AS (
@@ -55,7 +56,7 @@ counts AS (
 """
 
 
-_LEADERBOARD = """
+LEADERBOARD_SELECT = """
 SELECT pe.primaryName AS name, c.totalCredits, c.directorCredits, c.writerCredits, c.principalCredits
 FROM counts c JOIN people pe ON c.personId = pe.personId
 ORDER BY c.totalCredits DESC, name ASC NULLS FIRST, c.personId
@@ -143,26 +144,26 @@ SELECT principalId AS personId, CAST(count(principalId) AS BIGINT) AS credits
 FROM principals GROUP BY principalId
 """
 
-PERSON_CREDIT_COUNTS = _SCORED + _credit_rows("scored") + "SELECT * FROM counts"
+PERSON_CREDIT_COUNTS = _SCORED + credit_rows_ctes("scored") + "SELECT * FROM counts"
 
-CREDIT_LEADERBOARD = _SCORED + _credit_rows("scored") + _LEADERBOARD
+CREDIT_LEADERBOARD = _SCORED + credit_rows_ctes("scored") + LEADERBOARD_SELECT
 
 CREDIT_LEADERBOARD_TOP20 = (
     _SCORED
     + ", top AS (SELECT * FROM ranking WHERE rank <= 20)"
-    + _credit_rows("top")
-    + _LEADERBOARD
+    + credit_rows_ctes("top")
+    + LEADERBOARD_SELECT
 )
 
 ORPHAN_CREDIT_IDS = (
     _SCORED
-    + _credit_rows("scored")
+    + credit_rows_ctes("scored")
     + "SELECT * FROM counts WHERE personId NOT IN (SELECT personId FROM people WHERE personId IS NOT NULL)"
 )
 
 ROLE_LEADERBOARDS = (
     _SCORED
-    + _credit_rows("scored")
+    + credit_rows_ctes("scored")
     + """,
 named AS (
   SELECT c.*, pe.primaryName AS name FROM counts c JOIN people pe ON c.personId = pe.personId),
@@ -285,7 +286,7 @@ FROM texts ORDER BY r"""
 
 REPORT_PREVIEW_CREDITS = (
     _SCORED
-    + _credit_rows("scored")
+    + credit_rows_ctes("scored")
     + """,
 board AS (
   SELECT CAST(row_number() OVER (ORDER BY c.totalCredits DESC, pe.primaryName ASC NULLS FIRST,
@@ -341,7 +342,7 @@ RANKING_AFTER_UPDATES = _SCORED_AFTER_UPDATES + "SELECT * FROM ranking ORDER BY
 
 TOP20_AFTER_UPDATES = _SCORED_AFTER_UPDATES + "SELECT * FROM ranking WHERE rank <= 20 ORDER BY rank"
 
-CREDIT_LEADERBOARD_AFTER_UPDATES = _SCORED_AFTER_UPDATES + _credit_rows("scored") + _LEADERBOARD
+CREDIT_LEADERBOARD_AFTER_UPDATES = _SCORED_AFTER_UPDATES + credit_rows_ctes("scored") + LEADERBOARD_SELECT
 
 DEDUP_RATING_UPDATES = "SELECT DISTINCT * FROM rating_updates"
 
