@@ -338,8 +338,7 @@ def dumps_to_store(lines: DataFrame, root: str) -> DataFrame:
     for file in FILE_SCHEMAS:
         parsed = dumps.parse_lines(lines, file, keep=("dump",))
         store.write_run(parsed, root, file, run, slice_column="dump")
-    for file in FILE_SCHEMAS:
-        store.commit_slices(lines.select("dump"), root, file, run)
+    store.commit_slices(lines.select("dump"), root, list(FILE_SCHEMAS), run)
     stored = store.read_table(spark, root, "ratings", RATINGS, slice_column="dump")
     return stored.select("dump", "titleId", "averageRating", "numberOfVotes")
 

@@ -42,6 +42,19 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions") or 200)
 
 
+def _reuses_exchanges(df: DataFrame) -> bool:
+    return (df.sparkSession.conf.get("spark.sql.exchange.reuse", "true") or "true").lower() == "true"
+
+
+def has_few_values(df: DataFrame, columns: Sequence[str], limit: int) -> bool:
+    """Whether ``df`` holds at most ``limit`` distinct combinations of ``columns``.
+
+    One small aggregation job; partial aggregation keeps each task's output
+    to its distinct values.  Used to prove a table small before broadcasting.
+    """
+    return df.select(*columns).distinct().limit(limit + 1).count() <= limit
+
+
 def tie_break_columns(df: DataFrame, used: Sequence[str]) -> list[Column]:
     """Ascending keys on every orderable column not already in ``used``."""
     return [
@@ -59,12 +72,15 @@ def number_rows(
     within: Sequence[str] = (),
     name: str = "rank",
     partitions: int | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Append ``name`` = 1..n in ``order``, restarting in every ``within`` group.
 
     ``order_names`` lists the columns ``order`` sorts on, so that the other
     columns can serve as the deterministic tie-break.  Rows equal in every
-    column take consecutive numbers in an arbitrary order.
+    column take consecutive numbers in an arbitrary order.  ``few_groups``
+    says the caller has checked that the groups are few, so the block table
+    (at most ``partitions + groups`` rows) may be broadcast.
     """
     n = _partitions(df, partitions)
     groups = [F.col(c).asc_nulls_first() for c in within]
@@ -75,6 +91,10 @@ def number_rows(
         .withColumn(_ROW, F.monotonically_increasing_id())
         .withColumn(_PART, F.shiftright(F.col(_ROW), 33))
     )
+    if not _reuses_exchanges(df):
+        # Both branches below must see the same partitioning; without
+        # exchange reuse, materialise it once in the checkpoint folder.
+        placed = placed.checkpoint(eager=True)
     blocks = placed.groupBy(_PART, *within).agg(
         F.count(F.lit(1)).alias(_COUNT), F.min(_ROW).alias(_FIRST)
     )
@@ -96,7 +116,8 @@ def number_rows(
         cond = placed[_PART] == blocks[_PART]
         for c in within:
             cond = cond & placed[c].eqNullSafe(blocks[f"__g_{c}"])
-        joined = placed.join(blocks, cond).drop(blocks[_PART])
+        side = F.broadcast(blocks) if few_groups else blocks
+        joined = placed.join(side, cond).drop(blocks[_PART])
     number = F.col(_BEFORE) + (F.col(_ROW) - F.col(_FIRST)) + F.lit(1)
     return joined.select(*df.columns, number.cast("int").alias(name))
 

@@ -65,17 +65,20 @@ def commit(spark: SparkSession, root: str, run_id: str, tables: list[str]) -> No
     ).coalesce(1).write.mode("append").parquet(os.path.join(root, COMMITS))
 
 
-def commit_slices(slices: DataFrame, root: str, table: str, run_id: str) -> None:
-    """Publish run ``run_id`` of ``table`` for every value in ``slices``' one column."""
+def commit_slices(slices: DataFrame, root: str, tables: list[str], run_id: str) -> None:
+    """Publish run ``run_id`` of every table in ``tables`` for every value in
+    ``slices``' one column, in one commit file."""
     col = slices.columns[0]
+    names = F.array(*[F.lit(t) for t in tables])
     (
-        slices.select(
-            F.lit(table).alias("table"),
-            F.col(col).cast("string").alias("slice"),
+        slices.select(F.col(col).cast("string").alias("slice"))
+        .distinct()
+        .select(
+            F.explode(names).alias("table"),
+            "slice",
             F.lit(run_id).alias(RUN),
             F.current_timestamp().alias("committed_at"),
         )
-        .distinct()
         .coalesce(1)
         .write.mode("append")
         .parquet(os.path.join(root, COMMITS))
