@@ -10,11 +10,13 @@ the session's checkpoint folder (see ``reelrank.workspace``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.functions.idlist import id_list
 from reelrank.operators import credits as cr
 from reelrank.operators import feed, quality, sketches
 from reelrank.operators import ranking as rk
+from reelrank.operators.numbering import number_rows
 from reelrank.plans import job, store
 from reelrank.plans.reports import build_reports, ranked_rows
 from reelrank.schemas import FILE_SCHEMAS, RATINGS
@@ -168,6 +170,71 @@ def credited_people_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.credited_people_estimate(ranked_rows(t), t.crew, t.principals)
 
 
+# -- building blocks of the two reports -----------------------------------
+
+
+def filter_title_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles whose type is exactly 'movie' (all columns)."""
+    titles = read_table(spark, folder, "titles")
+    return titles.where(titles.titleType == rk.MOVIE)
+
+
+def filter_min_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings rows with at least 50 votes."""
+    ratings = read_table(spark, folder, "ratings")
+    return ratings.where(ratings.numberOfVotes >= rk.MIN_VOTES)
+
+
+def join_titles_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every titles row joined with every ratings row of the same title id."""
+    t = _tables(spark, folder)
+    return t.titles.join(t.ratings, "titleId")
+
+
+def join_principals(spark: SparkSession, folder: str) -> DataFrame:
+    """(titleId, personId) for every ranked row and principals row of its title."""
+    t = _tables(spark, folder)
+    ranked = ranked_rows(t).select("titleId")
+    return ranked.join(t.principals.select("titleId", "principalId"), "titleId").select(
+        "titleId", F.col("principalId").alias("personId")
+    )
+
+
+def join_crew(spark: SparkSession, folder: str) -> DataFrame:
+    """The crew lists of every ranked row, before they are split."""
+    t = _tables(spark, folder)
+    return ranked_rows(t).select("titleId").join(t.crew.select("titleId", "directorIds", "writerIds"), "titleId")
+
+
+def join_role_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The three per-role counts merged by full outer joins, zero-filled and totalled."""
+    t = _tables(spark, folder)
+    ranked = ranked_rows(t)
+    return cr.merge_counts(
+        *[cr.role_credits(ranked, t.crew, t.principals, role) for role in cr.ROLES]
+    )
+
+
+def join_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-person counts with the person's name; ids without a people row drop."""
+    t = _tables(spark, folder)
+    counts = cr.person_credit_counts(ranked_rows(t), t.crew, t.principals)
+    return cr.name_counts(counts, t.people).select("personId", "name", *cr.COUNT_COLUMNS)
+
+
+def sort_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """The credit leaderboard with its order as a ``position`` column (1..n)."""
+    t = _tables(spark, folder)
+    named = cr.name_counts(cr.person_credit_counts(ranked_rows(t), t.crew, t.principals), t.people)
+    numbered = number_rows(
+        named.select("personId", "name", *cr.COUNT_COLUMNS),
+        cr.leaderboard_order(),
+        ("totalCredits", "name", "personId"),
+        name="position",
+    )
+    return numbered.select("position", "name", *cr.COUNT_COLUMNS)
+
+
 # -- data quality ----------------------------------------------------------
 
 

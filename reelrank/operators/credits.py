@@ -113,6 +113,23 @@ def count_credits(rows: DataFrame) -> DataFrame:
     return counts.select("personId", total.alias("totalCredits"), *[ROLE_COLUMNS[r] for r in ROLES])
 
 
+def merge_counts(*counts: DataFrame) -> DataFrame:
+    """Merge per-role count tables ``(personId, <role>Credits)`` by full outer joins.
+
+    For callers that already hold per-role counts: a person with any one
+    role is kept, missing roles become 0 and ``totalCredits`` is their sum.
+    NULL ids (never credited) are left out.
+    """
+    merged = counts[0]
+    for other in counts[1:]:
+        merged = merged.join(other, "personId", "full")
+    present = {c for df in counts for c in df.columns}
+    roles = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) if c in present else F.lit(0).cast("long").alias(c) for c in COUNT_COLUMNS[1:]]
+    filled = merged.where(F.col("personId").isNotNull()).select("personId", *roles)
+    total = F.col("directorCredits") + F.col("writerCredits") + F.col("principalCredits")
+    return filled.select("personId", total.alias("totalCredits"), *COUNT_COLUMNS[1:])
+
+
 def person_credit_counts(ranked: DataFrame, crew: DataFrame, principals: DataFrame) -> DataFrame:
     """Per person id: total, director, writer and principal credits."""
     return count_credits(credit_rows(ranked, crew, principals))

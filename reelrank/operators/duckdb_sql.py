@@ -484,3 +484,39 @@ DUMP_QUARANTINE_COUNTS = (
     + DUMP_LINE_VALIDATION
     + ") SELECT file, reason, CAST(count(*) AS BIGINT) AS lines FROM q GROUP BY file, reason"
 )
+
+FILTER_TITLE_TYPE = "SELECT * FROM titles WHERE titleType = 'movie'"
+
+FILTER_MIN_VOTES = "SELECT * FROM ratings WHERE numberOfVotes >= 50"
+
+JOIN_TITLES_RATINGS = """
+SELECT t.*, r.averageRating, r.numberOfVotes FROM titles t JOIN ratings r ON t.titleId = r.titleId
+"""
+
+JOIN_PRINCIPALS = _SCORED + """
+SELECT s.titleId, p.principalId AS personId FROM scored s JOIN principals p ON s.titleId = p.titleId"""
+
+JOIN_CREW = _SCORED + """
+SELECT s.titleId, c.directorIds, c.writerIds FROM scored s JOIN crew c ON s.titleId = c.titleId"""
+
+JOIN_ROLE_COUNTS = PERSON_CREDIT_COUNTS
+
+JOIN_NAMES = (
+    _SCORED
+    + credit_rows_ctes("scored")
+    + """
+SELECT c.personId, pe.primaryName AS name, c.totalCredits, c.directorCredits, c.writerCredits,
+       c.principalCredits
+FROM counts c JOIN people pe ON c.personId = pe.personId"""
+)
+
+SORT_CREDITS = (
+    _SCORED
+    + credit_rows_ctes("scored")
+    + """
+SELECT CAST(row_number() OVER (ORDER BY c.totalCredits DESC, pe.primaryName ASC NULLS FIRST, c.personId,
+            c.directorCredits, c.writerCredits, c.principalCredits) AS INTEGER) AS position,
+       pe.primaryName AS name, c.totalCredits, c.directorCredits, c.writerCredits, c.principalCredits
+FROM counts c JOIN people pe ON c.personId = pe.personId
+ORDER BY position"""
+)

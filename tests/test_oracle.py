@@ -62,6 +62,14 @@ CASES = {
     "late_update_report": (jobs.late_update_report, sql.LATE_UPDATE_REPORT),
     "conflicting_snapshots": (jobs.conflicting_snapshots, sql.CONFLICTING_SNAPSHOTS),
     "vote_growth": (jobs.vote_growth, sql.VOTE_GROWTH),
+    "filter_title_type": (jobs.filter_title_type, sql.FILTER_TITLE_TYPE),
+    "filter_min_votes": (jobs.filter_min_votes, sql.FILTER_MIN_VOTES),
+    "join_titles_ratings": (jobs.join_titles_ratings, sql.JOIN_TITLES_RATINGS),
+    "join_principals": (jobs.join_principals, sql.JOIN_PRINCIPALS),
+    "join_crew": (jobs.join_crew, sql.JOIN_CREW),
+    "join_role_counts": (jobs.join_role_counts, sql.JOIN_ROLE_COUNTS),
+    "join_names": (jobs.join_names, sql.JOIN_NAMES),
+    "sort_credits": (jobs.sort_credits, sql.SORT_CREDITS),
 }
 
 
