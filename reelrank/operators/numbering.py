@@ -3,35 +3,50 @@
 ``Window.orderBy(...)`` with no partition moves every row into a single
 task.  ``number_rows`` gives the same numbers with a distributed plan:
 
-1. range-partition the rows on the group columns and the order into a fixed
-   number of partitions and sort each partition;
-2. tag every row with ``monotonically_increasing_id``, whose upper bits are
-   the partition index and lower bits the position inside the partition;
-3. count the rows of each (partition, group) block -- at most
+1. collapse identical rows into one row with a ``copies`` count; the
+   partial aggregate runs before the shuffle, so even a group of copies
+   holding a large share of the data reaches the next step as one row per
+   map task;
+2. range-partition the distinct rows on the group columns and the order
+   into a fixed number of partitions and sort each partition;
+3. in one Arrow-batched pass over each sorted partition, give every row
+   the number of copies before it in its (partition, group) block -- a
+   running sum that no built-in expression computes without another
+   shuffle;
+4. total the copies of every (partition, group) block -- at most
    ``partitions + groups`` small rows -- and add up the blocks that precede
    it in the same group;
-4. join those offsets back: number = offset + position in block + 1.
-
-Steps 2 and 3 read the same range shuffle; Spark reuses one exchange for
-both, and the explicit partition count keeps adaptive execution from
-coalescing the two reads differently.  The sort adds every remaining column
-as a final tie-break, so a recomputed partition yields the same numbering;
-rows that still tie are identical and interchangeable.
+5. join those offsets back and expand every distinct row into its copies,
+   numbered offset + running sum + 1 .. + copies, in chunks of at most
+   ``chunk`` rows so no row expands into one huge array.
+
+Steps 3 and 4 read the same range shuffle; Spark reuses one exchange for
+both (or the placed rows are checkpointed when exchange reuse is off), and
+the explicit partition count keeps adaptive execution from coalescing the
+two reads differently.  The sort adds every remaining column as a final
+tie-break, so a recomputed partition yields the same numbering.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_ROW = "__row"
+_COPIES = "__copies"
 _PART = "__part"
-_FIRST = "__first"
+_LOCAL = "__local"
 _BEFORE = "__before"
 _COUNT = "__n"
+_CHUNK = "__chunk"
+_FIRST = "__first"
+
+CHUNK = 1_000_000  # most numbers one expanded row produces at a time
 
 _ORDERABLE = (T.AtomicType,)
 
@@ -64,6 +79,50 @@ def tie_break_columns(df: DataFrame, used: Sequence[str]) -> list[Column]:
     ]
 
 
+def _running_copies(within: Sequence[str]):
+    """Per sorted partition: copies before each row inside its group block.
+
+    The returned function refers only to its closure, numpy, pandas and
+    pyspark, so executors can run it without this package installed.
+    """
+    groups = list(within)
+    copies_col, part_col, local_col = _COPIES, _PART, _LOCAL
+
+    def run(batches):
+        def same(a, b):
+            if pd.isna(a) and pd.isna(b):
+                return True
+            return bool(a == b)
+
+        part = TaskContext.get().partitionId()
+        carry = 0  # copies seen so far in this partition
+        block_base = 0  # value of ``carry`` where the current block began
+        last = None  # group values of the previous row
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            copies = pdf[copies_col].to_numpy(dtype=np.int64)
+            before = np.cumsum(copies) - copies + carry
+            if groups:
+                new = np.zeros(n, dtype=bool)
+                for c in groups:
+                    codes, _ = pd.factorize(pdf[c], use_na_sentinel=False)
+                    new[1:] |= codes[1:] != codes[:-1]
+                new[0] = last is None or not all(same(pdf[c].iloc[0], last[c]) for c in groups)
+                marker = np.where(new, np.arange(n), -1)
+                latest = np.maximum.accumulate(marker)
+                base = np.where(latest >= 0, before[np.maximum(latest, 0)], block_base)
+                block_base = int(base[-1])
+                last = {c: pdf[c].iloc[-1] for c in groups}
+            else:
+                base = np.zeros(n, dtype=np.int64)
+            carry = int(before[-1] + copies[-1])
+            yield pdf.assign(**{part_col: np.int32(part), local_col: (before - base).astype(np.int64)})
+
+    return run
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[Column],
@@ -73,53 +132,57 @@ def number_rows(
     name: str = "rank",
     partitions: int | None = None,
     few_groups: bool = False,
+    chunk: int = CHUNK,
 ) -> DataFrame:
     """Append ``name`` = 1..n in ``order``, restarting in every ``within`` group.
 
     ``order_names`` lists the columns ``order`` sorts on, so that the other
     columns can serve as the deterministic tie-break.  Rows equal in every
-    column take consecutive numbers in an arbitrary order.  ``few_groups``
-    says the caller has checked that the groups are few, so the block table
-    (at most ``partitions + groups`` rows) may be broadcast.
+    column take consecutive numbers.  ``few_groups`` says the caller has
+    checked that the groups are few, so the block table (at most
+    ``partitions + groups`` rows) may be broadcast.
     """
     n = _partitions(df, partitions)
+    cols = df.columns
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
     groups = [F.col(c).asc_nulls_first() for c in within]
     keys = [*groups, *order, *tie_break_columns(df, [*within, *order_names])]
-    placed = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_ROW, F.monotonically_increasing_id())
-        .withColumn(_PART, F.shiftright(F.col(_ROW), 33))
-    )
+    placed = distinct.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     if not _reuses_exchanges(df):
         # Both branches below must see the same partitioning; without
         # exchange reuse, materialise it once in the checkpoint folder.
         placed = placed.checkpoint(eager=True)
-    blocks = placed.groupBy(_PART, *within).agg(
-        F.count(F.lit(1)).alias(_COUNT), F.min(_ROW).alias(_FIRST)
+
+    running_schema = T.StructType(
+        [*placed.schema.fields, T.StructField(_PART, T.IntegerType()), T.StructField(_LOCAL, T.LongType())]
     )
-    earlier = (
-        Window.partitionBy(*within)
-        .orderBy(_PART)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    running = placed.mapInPandas(_running_copies(list(within)), running_schema)
+
+    blocks = (
+        placed.withColumn(_PART, F.spark_partition_id())
+        .groupBy(_PART, *within)
+        .agg(F.sum(_COPIES).alias(_COUNT))
     )
+    earlier = Window.partitionBy(*within).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(
-        _PART,
+        F.col(_PART).alias("__bpart"),
         *[F.col(c).alias(f"__g_{c}") for c in within],
-        _FIRST,
         F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_BEFORE),
     )
-    if not within:
-        # One row per range partition: bounded by ``n``, safe to broadcast.
-        joined = placed.join(F.broadcast(blocks), _PART)
-    else:
-        cond = placed[_PART] == blocks[_PART]
-        for c in within:
-            cond = cond & placed[c].eqNullSafe(blocks[f"__g_{c}"])
-        side = F.broadcast(blocks) if few_groups else blocks
-        joined = placed.join(side, cond).drop(blocks[_PART])
-    number = F.col(_BEFORE) + (F.col(_ROW) - F.col(_FIRST)) + F.lit(1)
-    return joined.select(*df.columns, number.cast("int").alias(name))
+    cond = running[_PART] == blocks["__bpart"]
+    for c in within:
+        cond = cond & running[c].eqNullSafe(blocks[f"__g_{c}"])
+    # Without groups the block table has one row per range partition.
+    side = F.broadcast(blocks) if (not within or few_groups) else blocks
+    joined = running.join(side, cond)
+
+    start = F.col(_BEFORE) + F.col(_LOCAL)  # rows before this one in its group
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col(_COPIES) - 1) / chunk).cast("long"))
+    by_chunk = joined.select(*cols, start.alias(_FIRST), _COPIES, F.explode(chunks).alias(_CHUNK))
+    lo = F.col(_FIRST) + F.col(_CHUNK) * chunk + 1
+    hi = F.least(F.col(_FIRST) + F.col(_COPIES), lo + (chunk - 1))
+    numbered = by_chunk.select(*cols, F.explode(F.sequence(lo, hi)).alias(name))
+    return numbered.withColumn(name, F.col(name).cast("int"))
 
 
 def first_rows(

@@ -92,3 +92,31 @@ def test_credits_plan_has_no_window_and_no_python(spark):
     plan = _plan(credits)
     assert "Window" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_hot_group_of_copies(spark):
+    # One row repeated 3000 times next to a few others; small expansion
+    # chunks and small Arrow batches exercise the carried running sums.
+    rows = [("g1", "hot", 5.0)] * 3000 + [("g1", f"t{i}", float(i)) for i in range(40)]
+    rows += [("g2", "hot", 5.0)] * 50 + [(None, "n", 1.0)] * 3
+    df = spark.createDataFrame(rows, "g string, titleId string, rankingValue double").withColumn(
+        "numberOfVotes", F.lit(1)
+    )
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        for within in ([], ["g"]):
+            numbered = number_rows(
+                df, ranking_order(), ORDER_NAMES, within=within, partitions=5, chunk=64
+            ).collect()
+            groups = {}
+            for r in numbered:
+                groups.setdefault(r.g if within else None, []).append(r)
+            for items in groups.values():
+                items.sort(key=lambda r: r.rank)
+                assert [r.rank for r in items] == list(range(1, len(items) + 1))
+                keys = [(-r.rankingValue, r.titleId) for r in items]
+                assert keys == sorted(keys)
+            assert len(numbered) == len(rows)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
