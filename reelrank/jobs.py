@@ -18,8 +18,8 @@ from reelrank.operators import feed, quality, sketches
 from reelrank.operators import ranking as rk
 from reelrank.operators.numbering import number_rows
 from reelrank.plans import job, store
-from reelrank.plans.reports import build_reports, ranked_rows
-from reelrank.schemas import FILE_SCHEMAS, RATINGS
+from reelrank.plans.reports import ranked_rows
+from reelrank.schemas import FILE_SCHEMAS, RATINGS, Tables
 from reelrank.sources import dumps
 from reelrank.sources.parquet import load_catalogue, read_table
 from reelrank.workspace import new_folder
@@ -131,12 +131,14 @@ def person_credit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def credit_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Credits of every named person on all ranked movies, highest first."""
-    return build_reports(_tables(spark, folder)).credits
+    t = _tables(spark, folder)
+    return cr.credit_leaderboard(ranked_rows(t), t.crew, t.principals, t.people)
 
 
 def credit_leaderboard_top20(spark: SparkSession, folder: str) -> DataFrame:
     """The credit leaderboard on the twenty top-ranked movies."""
-    return build_reports(_tables(spark, folder), top_n=TOP).credits
+    t = _tables(spark, folder)
+    return cr.credit_leaderboard(ranked_rows(t, top_n=TOP), t.crew, t.principals, t.people)
 
 
 def role_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,8 +329,8 @@ def ranking_after_updates(spark: SparkSession, folder: str) -> DataFrame:
 def credit_leaderboard_after_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The credit leaderboard on the ranking after the feed is merged."""
     t = _tables(spark, folder)
-    merged = t.__class__(t.titles, merged_ratings(spark, folder), t.crew, t.principals, t.people)
-    return build_reports(merged).credits
+    ranked = ranked_rows(Tables(t.titles, merged_ratings(spark, folder), t.crew, t.principals, t.people))
+    return cr.credit_leaderboard(ranked, t.crew, t.principals, t.people)
 
 
 def late_update_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.idlist import id_list
+from reelrank.operators.numbering import expand_copies
 
 ROLES = ("director", "writer", "principal")
 ROLE_COLUMNS = {
@@ -156,9 +157,19 @@ def leaderboard_order() -> list[F.Column]:
 def credit_leaderboard(
     ranked: DataFrame, crew: DataFrame, principals: DataFrame, people: DataFrame
 ) -> DataFrame:
-    """The credits report: one row per named person with a credit, sorted."""
-    named = name_counts(person_credit_counts(ranked, crew, principals), people)
-    return named.orderBy(*leaderboard_order()).select("name", *COUNT_COLUMNS)
+    """The credits report: one row per named person with a credit, sorted.
+
+    Repeated people rows repeat a person's row.  They are collapsed into a
+    copy count before the join and the global sort, and expanded after it
+    (in place, so the order holds), so no group of copies is sorted by one
+    task.
+    """
+    names = people.groupBy("personId", F.col("primaryName").alias("name")).agg(
+        F.count(F.lit(1)).alias("__copies")
+    )
+    named = person_credit_counts(ranked, crew, principals).join(names, "personId")
+    ordered = named.orderBy(*leaderboard_order()).select("name", *COUNT_COLUMNS, "__copies")
+    return expand_copies(ordered, "__copies", "__copy").select("name", *COUNT_COLUMNS)
 
 
 def role_leaderboards(named: DataFrame, top: int = 20) -> DataFrame:

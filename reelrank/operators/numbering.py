@@ -177,14 +177,26 @@ def number_rows(
     joined = running.join(side, cond)
 
     start = F.col(_BEFORE) + F.col(_LOCAL)  # rows before this one in its group
-    chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col(_COPIES) - 1) / chunk).cast("long"))
-    by_chunk = joined.select(*cols, start.alias(_FIRST), _COPIES, F.explode(chunks).alias(_CHUNK))
-    lo = F.col(_FIRST) + F.col(_CHUNK) * chunk + 1
-    hi = F.least(F.col(_FIRST) + F.col(_COPIES), lo + (chunk - 1))
-    numbered = by_chunk.select(*cols, F.explode(F.sequence(lo, hi)).alias(name))
+    expanded = expand_copies(joined.select(*cols, start.alias(_FIRST), _COPIES), _COPIES, name, chunk)
+    numbered = expanded.select(*cols, (F.col(_FIRST) + F.col(name)).alias(name))
     return numbered.withColumn(name, F.col(name).cast("int"))
 
 
+def expand_copies(df: DataFrame, copies: str, index: str, chunk: int = CHUNK) -> DataFrame:
+    """Turn every row into ``copies`` rows carrying ``index`` = 1..copies.
+
+    Rows are produced in place (the order of ``df`` is kept) and in chunks of
+    at most ``chunk``, so a row with very many copies never becomes one huge
+    array.  The ``copies`` column is dropped.
+    """
+    keep = [c for c in df.columns if c != copies]
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col(copies) - 1) / chunk).cast("long"))
+    by_chunk = df.select(*keep, F.col(copies), F.explode(chunks).alias(_CHUNK))
+    lo = F.col(_CHUNK) * chunk + 1
+    hi = F.least(F.col(copies).cast("long"), lo + (chunk - 1))
+    return by_chunk.select(*keep, F.explode(F.sequence(lo, hi)).alias(index))
+
+
 def first_rows(
     df: DataFrame,
     order: Sequence[Column],
