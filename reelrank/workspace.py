@@ -1,9 +1,9 @@
 """Where jobs keep stored tables, checkpoints and stream state.
 
 The folder comes from the session's ``spark.checkpoint.dir`` (a shared
-file system on a cluster).  Only a local-mode session without that setting
-gets a fresh temporary folder, which is then also set as the session's
-checkpoint folder.
+file system on a cluster) or the folder set with ``setCheckpointDir``.  Only
+a local-mode session with neither gets a fresh temporary folder, which then
+becomes its checkpoint folder.
 """
 
 from __future__ import annotations
@@ -24,10 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {_KEY} to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="reelrank-")
-    spark.conf.set(_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
