@@ -144,7 +144,11 @@ def number_rows(
     """
     n = _partitions(df, partitions)
     cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+    if all(isinstance(f.dataType, _ORDERABLE) for f in df.schema.fields):
+        distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+    else:
+        # Rows with map or nested columns cannot be grouped; number them as they are.
+        distinct = df.withColumn(_COPIES, F.lit(1).cast("long"))
     groups = [F.col(c).asc_nulls_first() for c in within]
     keys = [*groups, *order, *tie_break_columns(df, [*within, *order_names])]
     placed = distinct.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
