@@ -11,6 +11,10 @@ that runs twice (written, then stopped before its commit) changes nothing.
   Newest-wins is a maximum, so ``latest_ratings`` -- the maximum per title
   over the changelog -- is the same however the feed is cut into batches,
   and repeated or late rows change nothing or win exactly when they should.
+  Every ``compact_every`` batches the current maxima are stored as a
+  committed snapshot that records the last batch it covers; readers merge
+  the newest snapshot with the later batches only, so reading cost stays
+  bounded however long the stream runs.
 * ``start_top_movies`` does the same and, after each batch, publishes the
   top movies of the ratings merged with the changelog as a new committed
   run of a stored table (see ``reelrank.plans.store``).
@@ -25,8 +29,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank import schemas
@@ -35,8 +41,13 @@ from reelrank.operators.ranking import MIN_VOTES, movie_ranking
 from reelrank.plans import store
 
 CHANGELOG = "latest_changelog"
+SNAPSHOT = "latest_snapshot"
 TOP = "top_movies"
 BATCH = "batch_id"
+COVERED = "up_to_batch"
+COMPACT_EVERY = 20  # batches between snapshots of the changelog
+
+_SNAPSHOT_SCHEMA = T.StructType([*schemas.RATING_UPDATES.fields, T.StructField(COVERED, T.LongType())])
 
 
 def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,22 +58,58 @@ def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     return reader.parquet(path)
 
 
-def _append_newest(batch: DataFrame, batch_id: int, root: str) -> None:
-    newest = newest_snapshots(batch).withColumn(BATCH, F.lit(batch_id))
+def _append_newest(batch: DataFrame, batch_id: int, root: str, compact_every: int) -> None:
+    newest = newest_snapshots(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
     newest.write.mode("append").partitionBy(BATCH).parquet(os.path.join(root, CHANGELOG))
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact_latest(batch.sparkSession, root, batch_id)
+
+
+def _snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return store.read_table(spark, root, SNAPSHOT, _SNAPSHOT_SCHEMA)
+    except AnalysisException:
+        return None  # nothing compacted yet
+
+
+def _newest_rows(spark: SparkSession, root: str, up_to: int | None = None) -> DataFrame:
+    """Newest feed rows per title: the last snapshot merged with later batches."""
+    schema = T.StructType([*schemas.RATING_UPDATES.fields, T.StructField(BATCH, T.LongType())])
+    log = spark.read.schema(schema).parquet(os.path.join(root, CHANGELOG))
+    if up_to is not None:
+        log = log.where(F.col(BATCH) <= up_to)
+    cols = schemas.RATING_UPDATES.fieldNames()
+    snap = _snapshot(spark, root)
+    if snap is None:
+        return newest_snapshots(log.select(*cols))
+    covered = F.coalesce(snap.agg(F.max(COVERED)).scalar(), F.lit(-1))
+    later = log.where(F.col(BATCH) > covered).select(*cols)
+    return newest_snapshots(snap.select(*cols).unionByName(later))
+
+
+def compact_latest(spark: SparkSession, root: str, up_to: int) -> None:
+    """Store the newest rows of batches ``<= up_to`` as a committed snapshot."""
+    current = _newest_rows(spark, root, up_to).withColumn(COVERED, F.lit(up_to).cast("long"))
+    run = store.new_run_id()
+    store.write_run(current, root, SNAPSHOT, run)
+    store.commit(spark, root, run, [SNAPSHOT])
 
 
 def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
     """The newest snapshot per title over everything the stream has written."""
-    log = spark.read.schema(schemas.RATING_UPDATES).parquet(os.path.join(root, CHANGELOG))
-    return newest_snapshots(log).select(*LATEST_COLUMNS)
+    return _newest_rows(spark, root).select(*LATEST_COLUMNS)
 
 
 def start_latest_ratings(
-    feed: DataFrame, root: str, checkpoint: str, *, available_now: bool = True
+    feed: DataFrame,
+    root: str,
+    checkpoint: str,
+    *,
+    available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep ``latest_ratings(root)`` current while the feed streams in."""
-    writer = feed.writeStream.foreachBatch(lambda b, i: _append_newest(b, i, root)).option(
+    writer = feed.writeStream.foreachBatch(lambda b, i: _append_newest(b, i, root, compact_every)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -91,11 +138,12 @@ def start_top_movies(
     top_n: int = 20,
     min_votes: int = MIN_VOTES,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Publish the top movies after every batch of the feed."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _append_newest(batch, batch_id, root)
+        _append_newest(batch, batch_id, root, compact_every)
         spark = batch.sparkSession
         top = top_movies(titles, ratings, latest_ratings(spark, root), top_n=top_n, min_votes=min_votes)
         run = store.new_run_id()

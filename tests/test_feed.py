@@ -86,6 +86,22 @@ def test_latest_stream_survives_restart(spark, scratch_dir):
     assert streamed == batch
 
 
+def test_latest_stream_with_compaction(spark, scratch_dir):
+    feed_dir = os.path.join(scratch_dir, "feed")
+    root = os.path.join(scratch_dir, "latest")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    by_arrival = sorted(UPDATES, key=lambda r: r[5])
+    for chunk in (by_arrival[:5], by_arrival[5:]):
+        _write_feed_in_parts(spark, feed_dir, [[r] for r in chunk])
+        q = streams.start_latest_ratings(
+            streams.feed_stream(spark, feed_dir, 1), root, checkpoint, compact_every=2
+        )
+        q.awaitTermination()
+    streamed = sorted(tuple(r) for r in streams.latest_ratings(spark, root).collect())
+    batch = sorted(tuple(r) for r in feed.latest_rating_per_title(_updates(spark)).collect())
+    assert streamed == batch
+
+
 def test_top_movies_stream(spark, scratch_dir):
     tables = fixtures.golden_tables(spark)
     feed_dir = os.path.join(scratch_dir, "feed")
