@@ -17,7 +17,7 @@ the most prolific ids before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.idlist import id_list
@@ -59,6 +59,17 @@ def crew_person_rows(crew: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def _billed_rows(weights: DataFrame, principals: DataFrame) -> DataFrame:
+    return weights.join(principals.select("titleId", "principalId"), "titleId").select(
+        F.col("principalId").alias("personId"), F.lit("principal").alias("role"), "weight"
+    )
+
+
+def _listed_rows(weights: DataFrame, crew: DataFrame) -> DataFrame:
+    lists = weights.join(crew.select("titleId", "directorIds", "writerIds"), "titleId")
+    return crew_person_rows(lists, keep=("weight",)).select("personId", "role", "weight")
+
+
 def credit_rows(ranked: DataFrame, crew: DataFrame, principals: DataFrame) -> DataFrame:
     """``(personId, role, weight)`` for every credit on a ranked row.
 
@@ -67,15 +78,10 @@ def credit_rows(ranked: DataFrame, crew: DataFrame, principals: DataFrame) -> Da
     per-role counts can show them as a zero group.
     """
     weights = ranked_title_weights(ranked)
-    lists = weights.join(crew.select("titleId", "directorIds", "writerIds"), "titleId")
-    crew_rows = crew_person_rows(lists, keep=("weight",)).select("personId", "role", "weight")
-    billed = weights.join(principals.select("titleId", "principalId"), "titleId").select(
-        F.col("principalId").alias("personId"), F.lit("principal").alias("role"), "weight"
-    )
-    return crew_rows.unionByName(billed)
+    return _listed_rows(weights, crew).unionByName(_billed_rows(weights, principals))
 
 
-def _count(role: str) -> F.Column:
+def _count(role: str) -> Column:
     hit = (F.col("role") == role) & F.col("personId").isNotNull()
     return F.sum(F.when(hit, F.col("weight")).otherwise(F.lit(0))).cast("long")
 
@@ -88,17 +94,12 @@ def role_credits(
     Ids are compared exactly and not looked up.  A NULL principal id forms
     one group with count 0 (grouped, never counted).
     """
-    alias = ROLE_COLUMNS[role]
     weights = ranked_title_weights(ranked)
     if role == "principal":
-        rows = weights.join(principals.select("titleId", "principalId"), "titleId").select(
-            F.col("principalId").alias("personId"), F.lit("principal").alias("role"), "weight"
-        )
+        rows = _billed_rows(weights, principals)
     else:
-        lists = weights.join(crew.select("titleId", "directorIds", "writerIds"), "titleId")
-        column = "directorIds" if role == "director" else "writerIds"
-        rows = lists.select(F.explode(id_list(column)).alias("personId"), F.lit(role).alias("role"), "weight")
-    return rows.groupBy("personId").agg(_count(role).alias(alias))
+        rows = _listed_rows(weights, crew).where(F.col("role") == role)
+    return rows.groupBy("personId").agg(_count(role).alias(ROLE_COLUMNS[role]))
 
 
 def count_credits(rows: DataFrame) -> DataFrame:
@@ -125,7 +126,10 @@ def merge_counts(*counts: DataFrame) -> DataFrame:
     for other in counts[1:]:
         merged = merged.join(other, "personId", "full")
     present = {c for df in counts for c in df.columns}
-    roles = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) if c in present else F.lit(0).cast("long").alias(c) for c in COUNT_COLUMNS[1:]]
+    roles = [
+        (F.coalesce(F.col(c), F.lit(0)) if c in present else F.lit(0)).cast("long").alias(c)
+        for c in COUNT_COLUMNS[1:]
+    ]
     filled = merged.where(F.col("personId").isNotNull()).select("personId", *roles)
     total = F.col("directorCredits") + F.col("writerCredits") + F.col("principalCredits")
     return filled.select("personId", total.alias("totalCredits"), *COUNT_COLUMNS[1:])
@@ -145,7 +149,7 @@ def name_counts(counts: DataFrame, people: DataFrame) -> DataFrame:
     return counts.join(names, "personId")
 
 
-def leaderboard_order() -> list[F.Column]:
+def leaderboard_order() -> list[Column]:
     """Total descending, name ascending with NULL first, then person id."""
     return [
         F.col("totalCredits").desc(),
