@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank import schemas
 from reelrank.functions.display import CELL_WIDTH, cell_text
@@ -32,7 +31,7 @@ def preview_text(df: DataFrame, width: int = CELL_WIDTH) -> DataFrame:
 
 def ranking_preview(ranking_top: DataFrame, width: int = CELL_WIDTH) -> DataFrame:
     """The console view of the first ranking rows, in rank order."""
-    return preview_text(ranking_top, width).withColumn("__r", F.col("rank").cast("int")).orderBy("__r").drop("__r")
+    return preview_text(ranking_top.orderBy("rank"), width)
 
 
 def credits_preview(
