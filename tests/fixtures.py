@@ -1,4 +1,7 @@
-"""Small hand-built tables: the golden example and an edge-case set."""
+"""Small hand-built tables: the golden example and an edge-case set.
+
+All rows are made up for the tests; ids and names are placeholders.
+"""
 
 from __future__ import annotations
 

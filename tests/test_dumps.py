@@ -14,6 +14,8 @@ def _lines(spark, rows):
     )
 
 
+# Dump lines made up for the test, malformed on purpose: bad numbers, missing
+# and extra fields, blank lines and carriage returns.
 RATINGS_LINES = [
     ("ratings", 0, "title_id\taverage_rating\tvote_count"),
     ("ratings", 1, "t1\t7.0\t12"),

@@ -15,7 +15,8 @@ def _t(day, hour=0, minute=0):
     return dt.datetime(2026, 1, day, hour, minute)
 
 
-# update_id, titleId, rating, votes, snapshot_at, received_at
+# Feed rows made up for the test (update_id, titleId, rating, votes,
+# snapshot_at, received_at), with a redelivery, late rows and a conflict.
 UPDATES = [
     (1, "movie-id-1", 5.0, 100, _t(1), _t(1, 0, 5)),
     (1, "movie-id-1", 5.0, 100, _t(1), _t(1, 0, 5)),  # redelivered copy

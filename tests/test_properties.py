@@ -1,4 +1,7 @@
-"""Randomised small catalogues against a plain-Python computation of both reports."""
+"""Randomised small catalogues against a plain-Python computation of both reports.
+
+The catalogues are made up by Hypothesis, with malformed id lists on purpose.
+"""
 
 from __future__ import annotations
 

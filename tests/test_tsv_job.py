@@ -60,6 +60,7 @@ def test_job_on_tsv_files(spark, scratch_dir, compress):
 
 
 def test_tsv_field_rules(spark, scratch_dir):
+    # A ratings file made up for the test, with malformed numbers on purpose.
     path = _write(
         scratch_dir,
         "ratings",
