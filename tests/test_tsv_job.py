@@ -85,3 +85,13 @@ def test_missing_file_names_the_path(spark, scratch_dir):
     broken = TablePaths(paths.ratings, paths.titles, missing, paths.principals, paths.names)
     with pytest.raises(AnalysisException, match="no-such-crew"):
         run_job(spark, broken, sink=lambda reports: None)
+
+
+def test_command_line_stores_reports(spark, scratch_dir):
+    from reelrank.__main__ import main
+
+    paths = _golden_files(spark, scratch_dir)
+    out = os.path.join(scratch_dir, "cli")
+    main([paths.ratings, paths.titles, paths.crew, paths.principals, paths.names, "--store", out])
+    ranking = stored_ranking(spark, out).orderBy("rank").collect()
+    assert [(r.titleId, r.rank) for r in ranking] == [(t, k) for t, _, k in fixtures.GOLDEN_RANKING]
