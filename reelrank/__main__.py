@@ -1,7 +1,8 @@
 """Run the batch job on five tab-separated dump files.
 
-    spark-submit --py-files reelrank.zip -m reelrank \\
-        RATINGS TITLES CREW PRINCIPALS NAMES [--store FOLDER] [--top N] [--raw-dump]
+    python -m reelrank RATINGS TITLES CREW PRINCIPALS NAMES [--store FOLDER] [--top N] [--raw-dump]
+
+or on a cluster ``spark-submit --py-files reelrank.zip reelrank/__main__.py ...``.
 
 Without ``--store`` both reports are printed (their first twenty rows);
 with it they are stored as committed tables under FOLDER.
