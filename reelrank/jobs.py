@@ -17,9 +17,9 @@ from reelrank.operators import credits as cr
 from reelrank.operators import feed, quality, sketches
 from reelrank.operators import ranking as rk
 from reelrank.operators.numbering import number_rows
-from reelrank.plans import job, store
+from reelrank.plans import job, tables
 from reelrank.plans.reports import ranked_rows
-from reelrank.schemas import FILE_SCHEMAS, RATINGS, Tables
+from reelrank.schemas import Tables
 from reelrank.sources import dumps
 from reelrank.sources.parquet import load_catalogue, read_table
 from reelrank.workspace import new_folder
@@ -313,11 +313,9 @@ def merged_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def ratings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into ratings, store the result, and return it."""
-    root = new_folder(spark, "ratings")
-    run = store.new_run_id()
-    store.write_run(merged_ratings(spark, folder), root, "ratings", run)
-    store.commit(spark, root, run, ["ratings"])
-    return store.read_table(spark, root, "ratings", RATINGS)
+    return tables.upsert_ratings(
+        read_table(spark, folder, "ratings"), _updates(spark, folder), new_folder(spark, "ratings")
+    )
 
 
 def ranking_after_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,30 +390,5 @@ def dump_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def dump_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Store every dump file as five typed tables sliced by dump; return ratings."""
-    root = new_folder(spark, "dumps")
-    return dumps_to_store(_lines(spark, folder), root)
-
-
-def dumps_to_store(lines: DataFrame, root: str) -> DataFrame:
-    """Parse and store the five files of every dump in ``lines``.
-
-    Each table is sliced by ``dump``: a dump stored again replaces its own
-    slice, other dumps are untouched.  Returns the stored ratings table.
-    """
-    spark = lines.sparkSession
-    run = store.new_run_id()
-    for file in FILE_SCHEMAS:
-        parsed = dumps.parse_lines(lines, file, keep=("dump",))
-        store.write_run(parsed, root, file, run, slice_column="dump")
-    store.commit_slices(lines.select("dump"), root, list(FILE_SCHEMAS), run)
-    stored = store.read_table(spark, root, "ratings", RATINGS, slice_column="dump")
+    stored = tables.store_dumps(_lines(spark, folder), new_folder(spark, "dumps"))
     return stored.select("dump", "titleId", "averageRating", "numberOfVotes")
-
-
-def stored_dump_table(spark: SparkSession, root: str, file: str) -> DataFrame:
-    """One stored dump table (``ratings``, ``titles``, ...) with its ``dump`` column."""
-    schema = FILE_SCHEMAS[file]
-    return store.read_table(spark, root, file, schema, slice_column="dump").select(
-        "dump", *schema.fieldNames()
-    )
-

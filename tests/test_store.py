@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank import jobs
+from reelrank.plans.tables import store_dumps, stored_dump_table, stored_ratings, upsert_ratings
 from reelrank.plans import store
 from reelrank.plans.job import store_reports, stored_credits, stored_ranking, store_sink
 from reelrank.plans.reports import build_reports
-from reelrank.schemas import DUMP_LINES, Reports
+from reelrank.schemas import DUMP_LINES, RATING_UPDATES, Reports
 from tests import fixtures
 
 
@@ -46,11 +47,11 @@ def _dump(spark, dump, rating):
 
 def test_dump_slices_are_replaced_per_dump(spark, scratch_dir):
     root = os.path.join(scratch_dir, "dumps")
-    jobs.dumps_to_store(_dump(spark, "a", "1.0").unionByName(_dump(spark, "b", "2.0")), root)
-    stored = jobs.dumps_to_store(_dump(spark, "a", "3.0"), root)
+    store_dumps(_dump(spark, "a", "1.0").unionByName(_dump(spark, "b", "2.0")), root)
+    stored = store_dumps(_dump(spark, "a", "3.0"), root)
     got = sorted((r.dump, r.titleId, r.averageRating) for r in stored.collect())
     assert got == [("a", "t-a", 3.0), ("b", "t-b", 2.0)]
-    titles = jobs.stored_dump_table(spark, root, "titles")
+    titles = stored_dump_table(spark, root, "titles")
     assert titles.count() == 0
 
 
@@ -60,3 +61,15 @@ def test_uncommitted_run_is_invisible(spark, scratch_dir):
     store.commit(spark, scratch_dir, "r1", ["t"])
     store.write_run(df.union(df), scratch_dir, "t", "r2")
     assert store.read_table(spark, scratch_dir, "t", df.schema).count() == 1
+
+
+def test_upsert_rerun_publishes_the_same_rows(spark, scratch_dir):
+    ratings = fixtures.golden_tables(spark).ratings
+    # A feed row made up for the test: new votes for one title.
+    updates = spark.createDataFrame(
+        [(1, "movie-id-2", 3.0, 500, dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 1))], RATING_UPDATES
+    )
+    first = sorted(tuple(r) for r in upsert_ratings(ratings, updates, scratch_dir).collect())
+    second = sorted(tuple(r) for r in upsert_ratings(ratings, updates, scratch_dir).collect())
+    assert first == second == sorted(tuple(r) for r in stored_ratings(spark, scratch_dir).collect())
+    assert ("movie-id-2", 3.0, 500) in first and len(first) == 5
