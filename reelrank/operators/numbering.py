@@ -9,10 +9,10 @@ task.  ``number_rows`` gives the same numbers with a distributed plan:
    map task;
 2. range-partition the distinct rows on the group columns and the order
    into a fixed number of partitions and sort each partition;
-3. in one Arrow-batched pass over each sorted partition, give every row
-   the number of copies before it in its (partition, group) block -- a
-   running sum that no built-in expression computes without another
-   shuffle;
+3. in one Arrow-batched pass over each sorted partition -- which ships
+   only the copy counts and group keys to Python -- give every row the
+   number of copies before it in its (partition, group) block, a running
+   sum that no built-in expression computes without another shuffle;
 4. total the copies of every (partition, group) block -- at most
    ``partitions + groups`` small rows -- and add up the blocks that precede
    it in the same group;
@@ -29,11 +29,10 @@ tie-break, so a recomputed partition yields the same numbering.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,48 +78,61 @@ def tie_break_columns(df: DataFrame, used: Sequence[str]) -> list[Column]:
     ]
 
 
-def _running_copies(within: Sequence[str]):
-    """Per sorted partition: copies before each row inside its group block.
+def _running_copies(grouped: bool) -> Column:
+    """An Arrow-batched function giving each sorted row its copies-before count.
 
-    The returned function refers only to its closure, numpy, pandas and
-    pyspark, so executors can run it without this package installed.
+    It sees only the ``copies`` column (and a struct of the group columns),
+    one partition's batches in order, and returns the number of copies
+    before each row inside its (partition, group) block.  It refers only to
+    numpy, pandas and its own closure, so executors can run it without this
+    package installed.
     """
-    groups = list(within)
-    copies_col, part_col, local_col = _COPIES, _PART, _LOCAL
-
-    def run(batches):
+    if not grouped:
+
+        def running(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            carry = 0  # copies seen so far in this partition
+            for copies in batches:
+                c = copies.to_numpy(dtype=np.int64)
+                before = np.cumsum(c) - c + carry
+                if len(c):
+                    carry = int(before[-1] + c[-1])
+                yield pd.Series(before)
+
+        return F.pandas_udf(running, T.LongType())
+
+    def running_in_groups(
+        batches: Iterator[tuple[pd.Series, pd.DataFrame]],
+    ) -> Iterator[pd.Series]:
         def same(a, b):
             if pd.isna(a) and pd.isna(b):
                 return True
             return bool(a == b)
 
-        part = TaskContext.get().partitionId()
         carry = 0  # copies seen so far in this partition
         block_base = 0  # value of ``carry`` where the current block began
         last = None  # group values of the previous row
-        for pdf in batches:
-            n = len(pdf)
+        for copies, groups in batches:
+            n = len(copies)
             if n == 0:
+                yield pd.Series([], dtype="int64")
                 continue
-            copies = pdf[copies_col].to_numpy(dtype=np.int64)
-            before = np.cumsum(copies) - copies + carry
-            if groups:
-                new = np.zeros(n, dtype=bool)
-                for c in groups:
-                    codes, _ = pd.factorize(pdf[c], use_na_sentinel=False)
-                    new[1:] |= codes[1:] != codes[:-1]
-                new[0] = last is None or not all(same(pdf[c].iloc[0], last[c]) for c in groups)
-                marker = np.where(new, np.arange(n), -1)
-                latest = np.maximum.accumulate(marker)
-                base = np.where(latest >= 0, before[np.maximum(latest, 0)], block_base)
-                block_base = int(base[-1])
-                last = {c: pdf[c].iloc[-1] for c in groups}
-            else:
-                base = np.zeros(n, dtype=np.int64)
-            carry = int(before[-1] + copies[-1])
-            yield pdf.assign(**{part_col: np.int32(part), local_col: (before - base).astype(np.int64)})
-
-    return run
+            c = copies.to_numpy(dtype=np.int64)
+            before = np.cumsum(c) - c + carry
+            new = np.zeros(n, dtype=bool)
+            for col in groups.columns:
+                codes, _ = pd.factorize(groups[col], use_na_sentinel=False)
+                new[1:] |= codes[1:] != codes[:-1]
+            first = groups.iloc[0]
+            new[0] = last is None or not all(same(first[col], last[col]) for col in groups.columns)
+            marker = np.where(new, np.arange(n), -1)
+            latest = np.maximum.accumulate(marker)
+            base = np.where(latest >= 0, before[np.maximum(latest, 0)], block_base)
+            block_base = int(base[-1])
+            last = groups.iloc[-1]
+            carry = int(before[-1] + c[-1])
+            yield pd.Series(before - base)
+
+    return F.pandas_udf(running_in_groups, T.LongType())
 
 
 def number_rows(
@@ -157,10 +169,11 @@ def number_rows(
         # exchange reuse, materialise it once in the checkpoint folder.
         placed = placed.checkpoint(eager=True)
 
-    running_schema = T.StructType(
-        [*placed.schema.fields, T.StructField(_PART, T.IntegerType()), T.StructField(_LOCAL, T.LongType())]
+    counter = _running_copies(bool(within))
+    inputs = [F.col(_COPIES)] + ([F.struct(*within)] if within else [])
+    running = placed.select(
+        "*", F.spark_partition_id().alias(_PART), counter(*inputs).alias(_LOCAL)
     )
-    running = placed.mapInPandas(_running_copies(list(within)), running_schema)
 
     blocks = (
         placed.withColumn(_PART, F.spark_partition_id())
