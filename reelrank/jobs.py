@@ -392,3 +392,14 @@ def dump_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Store every dump file as five typed tables sliced by dump; return ratings."""
     stored = tables.store_dumps(_lines(spark, folder), new_folder(spark, "dumps"))
     return stored.select("dump", "titleId", "averageRating", "numberOfVotes")
+
+
+def stored_dump_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every dump file as five typed tables; return the stored titles.
+
+    Reads back the committed titles table, so a check of it covers the
+    nine-column parse and the sliced commit together.
+    """
+    root = new_folder(spark, "dumps")
+    tables.store_dumps(_lines(spark, folder), root)
+    return tables.stored_dump_table(spark, root, "titles")

@@ -403,28 +403,25 @@ SCAN_RATINGS = (
     + f"{_num('f[3]', True)} AS numberOfVotes FROM data WHERE file = 'ratings'"
 )
 
-SCAN_TITLES = (
-    _DATA_LINES
-    + "SELECT "
-    + ", ".join(
-        f"{_text(i + 1)} AS {c}"
-        for i, c in enumerate(
-            [
-                "titleId",
-                "titleType",
-                "primaryTitle",
-                "originalTitle",
-                "isAdult",
-                "startYear",
-                "endYear",
-                "runtimeMinutes",
-                "genres",
-            ]
-        )
+_TITLES_FIELDS = ", ".join(
+    f"{_text(i + 1)} AS {c}"
+    for i, c in enumerate(
+        [
+            "titleId",
+            "titleType",
+            "primaryTitle",
+            "originalTitle",
+            "isAdult",
+            "startYear",
+            "endYear",
+            "runtimeMinutes",
+            "genres",
+        ]
     )
-    + " FROM data WHERE file = 'titles'"
 )
 
+SCAN_TITLES = _DATA_LINES + f"SELECT {_TITLES_FIELDS} FROM data WHERE file = 'titles'"
+
 SCAN_CREW = (
     _DATA_LINES
     + f"SELECT {_text(1)} AS titleId, {_text(2)} AS directorIds, {_text(3)} AS writerIds "
@@ -456,6 +453,8 @@ DUMP_TO_TABLES = (
     + f"{_num('f[3]', True)} AS numberOfVotes FROM data WHERE file = 'ratings'"
 )
 
+STORED_DUMP_TITLES = _DATA_LINES + f"SELECT dump, {_TITLES_FIELDS} FROM data WHERE file = 'titles'"
+
 
 def _bad(expr: str, integral: bool) -> str:
     pattern = _INTEGER if integral else _DECIMAL

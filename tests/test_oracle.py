@@ -32,6 +32,7 @@ CASES = {
     "scan_names": (jobs.scan_names, sql.SCAN_NAMES),
     "dump_line_validation": (jobs.dump_line_validation, sql.DUMP_LINE_VALIDATION),
     "dump_to_tables": (jobs.dump_to_tables, sql.DUMP_TO_TABLES),
+    "stored_dump_titles": (jobs.stored_dump_titles, sql.STORED_DUMP_TITLES),
     "dump_quarantine_counts": (jobs.dump_quarantine_counts, sql.DUMP_QUARANTINE_COUNTS),
     "movie_ranking": (jobs.movie_ranking, sql.MOVIE_RANKING),
     "top20_movies": (jobs.top20_movies, sql.TOP20_MOVIES),
