@@ -11,8 +11,10 @@ billed twice on one title, is credited twice.  Three roles are counted:
 Every ranked *row* contributes, so a title id that occurs twice in the
 ranking credits its people twice.  The ranked rows are first reduced to
 ``(titleId, weight)`` so the joins with crew and principals see unique keys;
-all roles then meet in one ``groupBy`` whose partial aggregation absorbs
-the most prolific ids before the shuffle.
+those joins go through ``reelrank.operators.skew.join_unique_side``, so a
+title holding a large share of the billings is joined in place rather than
+in one task.  All roles then meet in one ``groupBy`` whose partial
+aggregation absorbs the most prolific ids before the shuffle.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.idlist import id_list
 from reelrank.operators.numbering import expand_copies
+from reelrank.operators.skew import join_unique_side
 
 ROLES = ("director", "writer", "principal")
 ROLE_COLUMNS = {
@@ -60,13 +63,14 @@ def crew_person_rows(crew: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _billed_rows(weights: DataFrame, principals: DataFrame) -> DataFrame:
-    return weights.join(principals.select("titleId", "principalId"), "titleId").select(
+    billed = join_unique_side(principals.select("titleId", "principalId"), weights, "titleId")
+    return billed.select(
         F.col("principalId").alias("personId"), F.lit("principal").alias("role"), "weight"
     )
 
 
 def _listed_rows(weights: DataFrame, crew: DataFrame) -> DataFrame:
-    lists = weights.join(crew.select("titleId", "directorIds", "writerIds"), "titleId")
+    lists = join_unique_side(crew.select("titleId", "directorIds", "writerIds"), weights, "titleId")
     return crew_person_rows(lists, keep=("weight",)).select("personId", "role", "weight")
 
 
