@@ -10,7 +10,6 @@ the session's checkpoint folder (see ``reelrank.workspace``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.functions.idlist import id_list
 from reelrank.operators import credits as cr
@@ -196,16 +195,13 @@ def join_titles_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def join_principals(spark: SparkSession, folder: str) -> DataFrame:
     """(titleId, personId) for every ranked row and principals row of its title."""
     t = _tables(spark, folder)
-    ranked = ranked_rows(t).select("titleId")
-    return ranked.join(t.principals.select("titleId", "principalId"), "titleId").select(
-        "titleId", F.col("principalId").alias("personId")
-    )
+    return cr.billed_pairs(ranked_rows(t), t.principals)
 
 
 def join_crew(spark: SparkSession, folder: str) -> DataFrame:
     """The crew lists of every ranked row, before they are split."""
     t = _tables(spark, folder)
-    return ranked_rows(t).select("titleId").join(t.crew.select("titleId", "directorIds", "writerIds"), "titleId")
+    return cr.listed_lists(ranked_rows(t), t.crew)
 
 
 def join_role_counts(spark: SparkSession, folder: str) -> DataFrame:

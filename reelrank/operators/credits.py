@@ -74,6 +74,27 @@ def _listed_rows(weights: DataFrame, crew: DataFrame) -> DataFrame:
     return crew_person_rows(lists, keep=("weight",)).select("personId", "role", "weight")
 
 
+def billed_pairs(ranked: DataFrame, principals: DataFrame) -> DataFrame:
+    """``(titleId, personId)`` for every ranked row and principals row of its title.
+
+    The same rows as joining the ranked rows with principals directly; the
+    join runs on ``(titleId, weight)`` and each pair is repeated ``weight``
+    times afterwards, so a hot title is never joined in one task.
+    """
+    weights = ranked_title_weights(ranked)
+    billed = join_unique_side(principals.select("titleId", "principalId"), weights, "titleId")
+    pairs = billed.select("titleId", F.col("principalId").alias("personId"), "weight")
+    return expand_copies(pairs, "weight", "__copy").select("titleId", "personId")
+
+
+def listed_lists(ranked: DataFrame, crew: DataFrame) -> DataFrame:
+    """``(titleId, directorIds, writerIds)`` for every ranked row, lists unsplit."""
+    lists = join_unique_side(
+        crew.select("titleId", "directorIds", "writerIds"), ranked_title_weights(ranked), "titleId"
+    )
+    return expand_copies(lists, "weight", "__copy").select("titleId", "directorIds", "writerIds")
+
+
 def credit_rows(ranked: DataFrame, crew: DataFrame, principals: DataFrame) -> DataFrame:
     """``(personId, role, weight)`` for every credit on a ranked row.
 
@@ -150,7 +171,8 @@ def name_counts(counts: DataFrame, people: DataFrame) -> DataFrame:
     Repeated people rows repeat the person's row, as an inner join does.
     """
     names = people.select("personId", F.col("primaryName").alias("name"))
-    return counts.join(names, "personId")
+    named = join_unique_side(names, counts, "personId")
+    return named.select(*counts.columns, "name")
 
 
 def leaderboard_order() -> list[Column]:
@@ -175,7 +197,7 @@ def credit_leaderboard(
     names = people.groupBy("personId", F.col("primaryName").alias("name")).agg(
         F.count(F.lit(1)).alias("__copies")
     )
-    named = person_credit_counts(ranked, crew, principals).join(names, "personId")
+    named = join_unique_side(names, person_credit_counts(ranked, crew, principals), "personId")
     ordered = named.orderBy(*leaderboard_order()).select("name", *COUNT_COLUMNS, "__copies")
     return expand_copies(ordered, "__copies", "__copy").select("name", *COUNT_COLUMNS)
 
@@ -218,8 +240,12 @@ def role_leaderboards(named: DataFrame, top: int = 20) -> DataFrame:
 
 
 def orphan_credit_ids(counts: DataFrame, people: DataFrame) -> DataFrame:
-    """Credited person ids that match no people row (dropped by the report)."""
-    return counts.join(people.select("personId"), "personId", "left_anti")
+    """Credited person ids that match no people row (dropped by the report).
+
+    People ids are made distinct first (a partial aggregate), so an id
+    repeated over many people rows reaches the anti-join once.
+    """
+    return counts.join(people.select("personId").distinct(), "personId", "left_anti")
 
 
 def count_by_person(principals: DataFrame) -> DataFrame:
@@ -240,8 +266,9 @@ def double_counted_credits(ranked: DataFrame, crew: DataFrame, principals: DataF
     ``crew_role`` says which lists hold the person: director, writer or both.
     """
     titles = ranked.select("titleId").distinct()
+    lists = join_unique_side(crew.select("titleId", "directorIds", "writerIds"), titles, "titleId")
     crew_side = (
-        crew_person_rows(titles.join(crew.select("titleId", "directorIds", "writerIds"), "titleId"))
+        crew_person_rows(lists)
         .groupBy("titleId", "personId")
         .agg(
             F.max(F.col("role") == "director").alias("d"),
@@ -249,7 +276,7 @@ def double_counted_credits(ranked: DataFrame, crew: DataFrame, principals: DataF
         )
     )
     billed = (
-        titles.join(principals.select("titleId", "principalId"), "titleId")
+        join_unique_side(principals.select("titleId", "principalId"), titles, "titleId")
         .where(F.col("principalId").isNotNull())
         .select("titleId", F.col("principalId").alias("personId"))
         .distinct()

@@ -14,7 +14,7 @@ from collections import Counter
 
 import pytest
 
-from reelrank.operators.credits import count_by_person, person_credit_counts
+from reelrank.operators.credits import billed_pairs, count_by_person, listed_lists, person_credit_counts
 from reelrank.operators.skew import hot_keys, join_unique_side
 
 HOT_TITLE = "t0"
@@ -110,3 +110,17 @@ def test_count_by_person_exact_on_hot_person(spark, skew_settings):
     want = Counter(p for _, p in principals if p is not None)
     assert {k: v for k, v in got.items() if k is not None} == dict(want)
     assert got[None] == 0
+
+
+def test_pairs_and_lists_equal_plain_joins(spark, skew_settings):
+    ranked, crew, principals = _tables()
+    ranked_df = spark.createDataFrame(ranked, "titleId string")
+    crew_df = spark.createDataFrame(crew, "titleId string, directorIds string, writerIds string")
+    principals_df = spark.createDataFrame(principals, "titleId string, principalId string")
+    pairs = billed_pairs(ranked_df, principals_df)
+    plain = ranked_df.join(principals_df, "titleId").selectExpr("titleId", "principalId AS personId")
+    assert pairs.columns == ["titleId", "personId"]
+    assert sorted(map(tuple, pairs.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    lists = listed_lists(ranked_df, crew_df)
+    plain_lists = ranked_df.join(crew_df, "titleId")
+    assert sorted(map(tuple, lists.collect()), key=repr) == sorted(map(tuple, plain_lists.collect()), key=repr)
