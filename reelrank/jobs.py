@@ -137,7 +137,9 @@ def credit_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 def credit_leaderboard_top20(spark: SparkSession, folder: str) -> DataFrame:
     """The credit leaderboard on the twenty top-ranked movies."""
     t = _tables(spark, folder)
-    return cr.credit_leaderboard(ranked_rows(t, top_n=TOP), t.crew, t.principals, t.people)
+    return cr.credit_leaderboard(
+        ranked_rows(t, top_n=TOP), t.crew, t.principals, t.people, ranked_bound=TOP
+    )
 
 
 def role_leaderboards(spark: SparkSession, folder: str) -> DataFrame:

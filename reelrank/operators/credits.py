@@ -62,15 +62,30 @@ def crew_person_rows(crew: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _billed_rows(weights: DataFrame, principals: DataFrame) -> DataFrame:
-    billed = join_unique_side(principals.select("titleId", "principalId"), weights, "titleId")
+BROADCAST_TITLES = 100_000  # most ranked titles sent whole to every task
+
+
+def _join_titles(rows: DataFrame, weights: DataFrame, bound: int | None) -> DataFrame:
+    """Join ``rows`` with the ranked-title weights on ``titleId``.
+
+    ``bound`` is a proven upper limit on the number of ranked rows (the
+    top-n cut): under ``BROADCAST_TITLES`` the weights are broadcast, so the
+    join happens in place whatever the keys; otherwise it is skew-safe.
+    """
+    if bound is not None and bound <= BROADCAST_TITLES:
+        return rows.join(F.broadcast(weights), "titleId")
+    return join_unique_side(rows, weights, "titleId")
+
+
+def _billed_rows(weights: DataFrame, principals: DataFrame, bound: int | None = None) -> DataFrame:
+    billed = _join_titles(principals.select("titleId", "principalId"), weights, bound)
     return billed.select(
         F.col("principalId").alias("personId"), F.lit("principal").alias("role"), "weight"
     )
 
 
-def _listed_rows(weights: DataFrame, crew: DataFrame) -> DataFrame:
-    lists = join_unique_side(crew.select("titleId", "directorIds", "writerIds"), weights, "titleId")
+def _listed_rows(weights: DataFrame, crew: DataFrame, bound: int | None = None) -> DataFrame:
+    lists = _join_titles(crew.select("titleId", "directorIds", "writerIds"), weights, bound)
     return crew_person_rows(lists, keep=("weight",)).select("personId", "role", "weight")
 
 
@@ -95,15 +110,22 @@ def listed_lists(ranked: DataFrame, crew: DataFrame) -> DataFrame:
     return expand_copies(lists, "weight", "__copy").select("titleId", "directorIds", "writerIds")
 
 
-def credit_rows(ranked: DataFrame, crew: DataFrame, principals: DataFrame) -> DataFrame:
+def credit_rows(
+    ranked: DataFrame, crew: DataFrame, principals: DataFrame, *, ranked_bound: int | None = None
+) -> DataFrame:
     """``(personId, role, weight)`` for every credit on a ranked row.
 
     The crew lists are exploded after the join, so only ranked titles are
     split.  NULL principal ids are kept (with their weight) so that
-    per-role counts can show them as a zero group.
+    per-role counts can show them as a zero group.  With ``ranked_bound``
+    (a proven limit on the ranked rows, such as a top-n cut) at most
+    ``BROADCAST_TITLES``, the ranked titles are broadcast instead of joined
+    by the skew-safe join.
     """
     weights = ranked_title_weights(ranked)
-    return _listed_rows(weights, crew).unionByName(_billed_rows(weights, principals))
+    return _listed_rows(weights, crew, ranked_bound).unionByName(
+        _billed_rows(weights, principals, ranked_bound)
+    )
 
 
 def _count(role: str) -> Column:
@@ -160,9 +182,15 @@ def merge_counts(*counts: DataFrame) -> DataFrame:
     return filled.select("personId", total.alias("totalCredits"), *COUNT_COLUMNS[1:])
 
 
-def person_credit_counts(ranked: DataFrame, crew: DataFrame, principals: DataFrame) -> DataFrame:
-    """Per person id: total, director, writer and principal credits."""
-    return count_credits(credit_rows(ranked, crew, principals))
+def person_credit_counts(
+    ranked: DataFrame, crew: DataFrame, principals: DataFrame, *, ranked_bound: int | None = None
+) -> DataFrame:
+    """Per person id: total, director, writer and principal credits.
+
+    ``ranked_bound`` is an upper limit on the ranked rows known from the
+    plan (a top-n cut); see ``credit_rows``.
+    """
+    return count_credits(credit_rows(ranked, crew, principals, ranked_bound=ranked_bound))
 
 
 def name_counts(counts: DataFrame, people: DataFrame) -> DataFrame:
@@ -185,19 +213,26 @@ def leaderboard_order() -> list[Column]:
 
 
 def credit_leaderboard(
-    ranked: DataFrame, crew: DataFrame, principals: DataFrame, people: DataFrame
+    ranked: DataFrame,
+    crew: DataFrame,
+    principals: DataFrame,
+    people: DataFrame,
+    *,
+    ranked_bound: int | None = None,
 ) -> DataFrame:
     """The credits report: one row per named person with a credit, sorted.
 
     Repeated people rows repeat a person's row.  They are collapsed into a
     copy count before the join and the global sort, and expanded after it
     (in place, so the order holds), so no group of copies is sorted by one
-    task.
+    task.  ``ranked_bound`` is an upper limit on the ranked rows known from
+    the plan (a top-n cut), which lets the ranked titles be broadcast.
     """
     names = people.groupBy("personId", F.col("primaryName").alias("name")).agg(
         F.count(F.lit(1)).alias("__copies")
     )
-    named = join_unique_side(names, person_credit_counts(ranked, crew, principals), "personId")
+    counts = person_credit_counts(ranked, crew, principals, ranked_bound=ranked_bound)
+    named = join_unique_side(names, counts, "personId")
     ordered = named.orderBy(*leaderboard_order()).select("name", *COUNT_COLUMNS, "__copies")
     return expand_copies(ordered, "__copies", "__copy").select("name", *COUNT_COLUMNS)
 

@@ -52,5 +52,7 @@ def build_reports(
     scored = qualifying_titles(rated, min_votes=min_votes)
     ranking = rank_scored(scored, top_n=top_n, partitions=partitions)
     basis = scored if top_n is None else ranking
-    credits = credit_leaderboard(basis, tables.crew, tables.principals, tables.people)
+    credits = credit_leaderboard(
+        basis, tables.crew, tables.principals, tables.people, ranked_bound=top_n
+    )
     return Reports(ranking=ranking, credits=credits)
