@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.numbering import first_rows, has_few_values, number_rows
+from reelrank.operators.skew import join_split_hot
 
 MOVIE = "movie"  # the titleType value that makes a title a movie
 MIN_VOTES = 50  # the least number of votes a ranked title needs
@@ -30,17 +31,23 @@ def ranking_order() -> list[Column]:
     ]
 
 
-def rated_titles(titles: DataFrame, ratings: DataFrame, title_type: str = MOVIE) -> DataFrame:
+def rated_titles(
+    titles: DataFrame, ratings: DataFrame, title_type: str = MOVIE, *, split_hot: bool = False
+) -> DataFrame:
     """Every (title, rating) pair of a title whose type equals ``title_type``.
 
     The comparison is exact: ``'Movie'``, ``'movie '`` and NULL do not match.
     Repeated title ids on either side multiply pairs; nothing is filtered on
-    votes or rating.
+    votes or rating.  The catalogue holds one row per title, so this is a
+    plain join; for tables where one title id holds a large share of either
+    side (``repeated_title_ids`` shows it), ``split_hot=True`` joins such ids
+    in place with ``reelrank.operators.skew.join_split_hot``, at the price
+    of a key count over both sides and extra scans.
     """
     kept = titles.where(F.col("titleType") == F.lit(title_type)).select("titleId", "primaryTitle")
-    return kept.join(ratings.select("titleId", "averageRating", "numberOfVotes"), "titleId").select(
-        "titleId", "averageRating", "numberOfVotes", "primaryTitle"
-    )
+    scores = ratings.select("titleId", "averageRating", "numberOfVotes")
+    joined = join_split_hot(kept, scores, "titleId") if split_hot else kept.join(scores, "titleId")
+    return joined.select("titleId", "averageRating", "numberOfVotes", "primaryTitle")
 
 
 def mean_votes(rated: DataFrame) -> DataFrame:
@@ -129,9 +136,13 @@ def movie_ranking(
     top_n: int | None = None,
     title_type: str = MOVIE,
     partitions: int | None = None,
+    split_hot: bool = False,
 ) -> DataFrame:
-    """The ranking report: rated movies with enough votes, scored and ranked."""
-    rated = rated_titles(titles, ratings, title_type)
+    """The ranking report: rated movies with enough votes, scored and ranked.
+
+    ``split_hot`` is passed to ``rated_titles``.
+    """
+    rated = rated_titles(titles, ratings, title_type, split_hot=split_hot)
     return rank_titles(rated, min_votes=min_votes, top_n=top_n, partitions=partitions)
 
 

@@ -64,3 +64,45 @@ def join_unique_side(
     in_place = rows.join(hot_small, key)
     shuffled = rows.join(hot, key, "left_anti").join(small, key)
     return in_place.unionByName(shuffled)
+
+
+PER_KEY = 16  # most rows of the other side broadcast for one hot key
+
+
+def _side_counts(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """``(key, __a, __b)``: rows per key on each side, in one aggregation."""
+    tagged = a.select(key, F.lit(1).alias("__a"), F.lit(0).alias("__b")).unionByName(
+        b.select(key, F.lit(0).alias("__a"), F.lit(1).alias("__b"))
+    )
+    return tagged.groupBy(key).agg(F.sum("__a").alias("__a"), F.sum("__b").alias("__b"))
+
+
+def join_split_hot(
+    a: DataFrame, b: DataFrame, key: str, *, spread: int | None = None, per_key: int = PER_KEY
+) -> DataFrame:
+    """``a.join(b, key)`` (inner) when neither side is known to hold a key once.
+
+    A key holding at least ``1 / spread`` of either side's rows, while the
+    other side holds at most ``per_key`` rows of it, is joined in place: the
+    other side's rows of such keys (at most ``spread * per_key`` of them) are
+    broadcast.  A key that is large on both sides produces the product of its
+    rows and keeps the ordinary join.  Columns come out as the plain join
+    gives them: the key, then ``a``'s columns, then ``b``'s.
+    """
+    s = spread or default_spread(a)
+    a = a.where(F.col(key).isNotNull())
+    b = b.where(F.col(key).isNotNull())
+    counts = _side_counts(a, b, key)
+    total_a = counts.agg(F.sum("__a")).scalar()
+    total_b = counts.agg(F.sum("__b")).scalar()
+    hot_a = (F.col("__a") * F.lit(s) >= total_a) & (F.col("__b") <= per_key)
+    hot_b = (F.col("__b") * F.lit(s) >= total_b) & (F.col("__a") <= per_key) & ~hot_a
+    # At most ``spread`` keys pass each test, since shares add up to one.
+    hot = F.broadcast(counts.where(hot_a | hot_b).select(key, hot_a.alias("__in_a")))
+    columns = [key, *[c for c in a.columns if c != key], *[c for c in b.columns if c != key]]
+    b_rows = b.join(hot.where("__in_a"), key).drop("__in_a")
+    a_rows = a.join(hot.where("NOT __in_a"), key).drop("__in_a")
+    in_a = a.join(F.broadcast(b_rows), key)
+    in_b = b.join(F.broadcast(a_rows), key).select(*columns)
+    rest = a.join(hot, key, "left_anti").join(b.join(hot, key, "left_anti"), key)
+    return in_a.unionByName(in_b).unionByName(rest)

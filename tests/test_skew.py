@@ -15,7 +15,8 @@ from collections import Counter
 import pytest
 
 from reelrank.operators.credits import billed_pairs, count_by_person, listed_lists, person_credit_counts
-from reelrank.operators.skew import hot_keys, join_unique_side
+from reelrank.operators.ranking import movie_ranking
+from reelrank.operators.skew import hot_keys, join_split_hot, join_unique_side
 
 HOT_TITLE = "t0"
 HOT_PERSON = "p-hot"
@@ -124,3 +125,32 @@ def test_pairs_and_lists_equal_plain_joins(spark, skew_settings):
     lists = listed_lists(ranked_df, crew_df)
     plain_lists = ranked_df.join(crew_df, "titleId")
     assert sorted(map(tuple, lists.collect()), key=repr) == sorted(map(tuple, plain_lists.collect()), key=repr)
+
+
+def test_join_split_hot_equals_plain_join(spark, skew_settings):
+    # A hot key on the left with one partner, a hot key on the right with two,
+    # a key hot on both sides, plain keys, repeated rows and NULL keys.
+    left = [("hot-a", f"x{i % 7}") for i in range(900)] + [("both", "y")] * 300
+    left += [(f"k{i}", "z") for i in range(200)] + [("k1", "z")] * 3 + [(None, "n")] * 20 + [("hot-b", "w")]
+    right = [("hot-a", 1.0), ("hot-b", 2.0), ("hot-b", 3.0)] + [("hot-b", 4.0)] * 800 + [("both", 5.0)] * 300
+    right += [(f"k{i}", float(i)) for i in range(0, 200, 3)] + [(None, 0.0)] * 9 + [("k3", 9.0)]
+    a = spark.createDataFrame(left, "id string, left_value string").repartition(4)
+    b = spark.createDataFrame(right, "id string, right_value double").repartition(3)
+    got = join_split_hot(a, b, "id", spread=8)
+    assert got.columns == ["id", "left_value", "right_value"]
+    plain = a.join(b, "id")
+    want = sorted(map(tuple, plain.collect()), key=repr)
+    assert sorted(map(tuple, got.collect()), key=repr) == want
+    assert len(want) == 900 + 802 + 300 * 300 + len(range(0, 200, 3)) + 1
+
+
+def test_ranking_with_split_hot_titles_equals_plain(spark, skew_settings):
+    # Made-up catalogue: one title id repeated over a third of the titles rows.
+    titles = [(f"t{i}" if i % 3 else "t0", "movie", f"name {i}") for i in range(300)] + [("t1", None, "x")]
+    ratings = [(f"t{i}", float(i % 10), i % 120 + 1) for i in range(300)] + [("t0", 7.0, 80), (None, 1.0, 5)]
+    t = spark.createDataFrame(titles, "titleId string, titleType string, primaryTitle string")
+    r = spark.createDataFrame(ratings, "titleId string, averageRating double, numberOfVotes long")
+    plain = [tuple(x) for x in movie_ranking(t, r).orderBy("rank").collect()]
+    split = [tuple(x) for x in movie_ranking(t, r, split_hot=True).orderBy("rank").collect()]
+    assert split == plain
+    assert sum(1 for x in plain if x[0] == "t0") == 100  # one of its two ratings has 50 votes or more
