@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when one key holds a large share of rows.
+"""Equi-joins that stay balanced when one key holds a large share of rows.
 
 A shuffle join sends every row of a key to one task, so a title that holds
 a third of all billings makes one task do a third of the work.  Adaptive
@@ -19,6 +19,11 @@ plan itself:
 
 The hot-key table is computed exactly, so both branches see the same keys
 even when a stage is recomputed, and every row lands in exactly one branch.
+
+``join_split_hot`` does the same when neither side is known to hold a key
+once: it counts both sides in one aggregation and broadcasts the other
+side's rows only for hot keys where that side holds at most ``per_key``
+rows, which bounds the broadcast by ``spread * per_key`` rows.
 """
 
 from __future__ import annotations
