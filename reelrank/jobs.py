@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.idlist import id_list
 from reelrank.operators import credits as cr
-from reelrank.operators import feed, quality, sketches
+from reelrank.operators import feed, history, quality, sketches
 from reelrank.operators import ranking as rk
 from reelrank.operators.numbering import number_rows
 from reelrank.plans import job, tables
@@ -235,6 +235,12 @@ def sort_credits(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("position", "name", *cr.COUNT_COLUMNS)
 
 
+def ranking_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The movie ranking as of the end of each feed day."""
+    t = _tables(spark, folder)
+    return history.ranking_history(t.titles, t.ratings, read_table(spark, folder, "rating_updates"))
+
+
 # -- data quality ----------------------------------------------------------
 
 

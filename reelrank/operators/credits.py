@@ -21,10 +21,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reelrank.functions.idlist import id_list
 from reelrank.operators.numbering import expand_copies
 from reelrank.operators.skew import join_unique_side
+from reelrank.workspace import stored
 
 ROLES = ("director", "writer", "principal")
 ROLE_COLUMNS = {
@@ -40,6 +42,32 @@ def ranked_title_weights(ranked: DataFrame) -> DataFrame:
     return ranked.groupBy("titleId").agg(F.count(F.lit(1)).alias("weight"))
 
 
+def ids_in(rows: DataFrame, column: str) -> Column:
+    """The person ids of a list column: an array as it is, text split by ``id_list``; never NULL."""
+    if isinstance(rows.schema[column].dataType, ArrayType):
+        return F.coalesce(F.col(column), F.array().cast("array<string>"))
+    return id_list(column)
+
+
+def count_people(rows: DataFrame, name: str) -> DataFrame:
+    """``(personId, name)``: how many ``rows`` hold each person id; a NULL id counts 0."""
+    return rows.groupBy("personId").agg(F.count("personId").alias(name))
+
+
+def listed_credits(
+    ranked: DataFrame, lists: DataFrame, column: str, name: str, *, ranked_bound: int | None = None
+) -> DataFrame:
+    """``(personId, name)``: credits on the ranked rows from one list column of ``lists``.
+
+    ``lists`` has a ``titleId`` and ``column``, an array of person ids or a
+    comma-separated text.  Only that column is read and exploded.
+    """
+    weights = ranked_title_weights(ranked)
+    joined = _join_titles(lists.select("titleId", column), weights, ranked_bound)
+    people = joined.select("weight", F.explode(ids_in(lists, column)).alias("personId"))
+    return people.where("personId IS NOT NULL").groupBy("personId").agg(F.sum("weight").alias(name))
+
+
 def crew_person_rows(crew: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One ``(titleId, role, personId)`` row per token of each crew list.
 
@@ -49,11 +77,11 @@ def crew_person_rows(crew: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     tagged = F.concat(
         F.transform(
-            id_list("directorIds"),
+            ids_in(crew, "directorIds"),
             lambda p: F.struct(F.lit("director").alias("role"), p.alias("personId")),
         ),
         F.transform(
-            id_list("writerIds"),
+            ids_in(crew, "writerIds"),
             lambda p: F.struct(F.lit("writer").alias("role"), p.alias("personId")),
         ),
     )
@@ -141,11 +169,9 @@ def role_credits(
     Ids are compared exactly and not looked up.  A NULL principal id forms
     one group with count 0 (grouped, never counted).
     """
-    weights = ranked_title_weights(ranked)
-    if role == "principal":
-        rows = _billed_rows(weights, principals)
-    else:
-        rows = _listed_rows(weights, crew).where(F.col("role") == role)
+    if role != "principal":
+        return listed_credits(ranked, crew, f"{role}Ids", ROLE_COLUMNS[role])
+    rows = _billed_rows(ranked_title_weights(ranked), principals)
     return rows.groupBy("personId").agg(_count(role).alias(ROLE_COLUMNS[role]))
 
 
@@ -199,8 +225,7 @@ def name_counts(counts: DataFrame, people: DataFrame) -> DataFrame:
     Repeated people rows repeat the person's row, as an inner join does.
     """
     names = people.select("personId", F.col("primaryName").alias("name"))
-    named = join_unique_side(names, counts, "personId")
-    return named.select(*counts.columns, "name")
+    return names.join(counts, "personId").select(*counts.columns, "name")
 
 
 def leaderboard_order() -> list[Column]:
@@ -223,16 +248,18 @@ def credit_leaderboard(
     """The credits report: one row per named person with a credit, sorted.
 
     Repeated people rows repeat a person's row.  They are collapsed into a
-    copy count before the join and the global sort, and expanded after it
-    (in place, so the order holds), so no group of copies is sorted by one
-    task.  ``ranked_bound`` is an upper limit on the ranked rows known from
-    the plan (a top-n cut), which lets the ranked titles be broadcast.
+    copy count before the global sort and expanded after it (in place, so the
+    order holds), so no group of copies is sorted by one task.
+    ``ranked_bound`` is an upper limit on the ranked rows known from the plan
+    (a top-n cut).  The people of so few films are counted once, stored, and
+    broadcast if they are as few, so the people table isn't shuffled for them.
     """
-    names = people.groupBy("personId", F.col("primaryName").alias("name")).agg(
-        F.count(F.lit(1)).alias("__copies")
-    )
     counts = person_credit_counts(ranked, crew, principals, ranked_bound=ranked_bound)
-    named = join_unique_side(names, counts, "personId")
+    if ranked_bound is not None and ranked_bound <= BROADCAST_TITLES:
+        counts = stored(counts, "credited-people")
+        if counts.count() <= BROADCAST_TITLES:
+            counts = F.broadcast(counts)
+    named = name_counts(counts, people).groupBy("personId", "name", *COUNT_COLUMNS).agg(F.count("*").alias("__copies"))
     ordered = named.orderBy(*leaderboard_order()).select("name", *COUNT_COLUMNS, "__copies")
     return expand_copies(ordered, "__copies", "__copy").select("name", *COUNT_COLUMNS)
 
@@ -290,9 +317,7 @@ def count_by_person(principals: DataFrame) -> DataFrame:
     every map task by the partial aggregate, so it never lands whole in one
     task.
     """
-    return principals.groupBy(F.col("principalId").alias("personId")).agg(
-        F.count("principalId").alias("credits")
-    )
+    return count_people(principals.select(F.col("principalId").alias("personId")), "credits")
 
 
 def double_counted_credits(ranked: DataFrame, crew: DataFrame, principals: DataFrame) -> DataFrame:

@@ -474,7 +474,7 @@ reasons AS (
      OR (file = 'principals' AND {_bad('f[2]', True)})
   UNION ALL
   SELECT line_id, dump, file, line_no, 'open_quote' FROM data
-  WHERE len(list_filter(f, lambda x: prefix(x, '"') AND (length(x) = 1 OR NOT suffix(x, '"')))) > 0)
+  WHERE len(list_filter(f, lambda x: prefix(x, '"') AND NOT suffix(x, '"'))) > 0)
 SELECT * FROM reasons"""
 )
 

@@ -60,15 +60,6 @@ def _reuses_exchanges(df: DataFrame) -> bool:
     return (df.sparkSession.conf.get("spark.sql.exchange.reuse", "true") or "true").lower() == "true"
 
 
-def has_few_values(df: DataFrame, columns: Sequence[str], limit: int) -> bool:
-    """Whether ``df`` holds at most ``limit`` distinct combinations of ``columns``.
-
-    One small aggregation job; partial aggregation keeps each task's output
-    to its distinct values.  Used to prove a table small before broadcasting.
-    """
-    return df.select(*columns).distinct().limit(limit + 1).count() <= limit
-
-
 def tie_break_columns(df: DataFrame, used: Sequence[str]) -> list[Column]:
     """Ascending keys on every orderable column not already in ``used``."""
     return [
@@ -143,16 +134,13 @@ def number_rows(
     within: Sequence[str] = (),
     name: str = "rank",
     partitions: int | None = None,
-    few_groups: bool = False,
     chunk: int = CHUNK,
 ) -> DataFrame:
     """Append ``name`` = 1..n in ``order``, restarting in every ``within`` group.
 
     ``order_names`` lists the columns ``order`` sorts on, so that the other
     columns can serve as the deterministic tie-break.  Rows equal in every
-    column take consecutive numbers.  ``few_groups`` says the caller has
-    checked that the groups are few, so the block table (at most
-    ``partitions + groups`` rows) may be broadcast.
+    column take consecutive numbers.
     """
     n = _partitions(df, partitions)
     cols = df.columns
@@ -189,8 +177,9 @@ def number_rows(
     cond = running[_PART] == blocks["__bpart"]
     for c in within:
         cond = cond & running[c].eqNullSafe(blocks[f"__g_{c}"])
-    # Without groups the block table has one row per range partition.
-    side = F.broadcast(blocks) if (not within or few_groups) else blocks
+    # Without groups the block table has one row per range partition.  With groups
+    # the join key holds the partition, so no key has more rows than a partition.
+    side = blocks if within else F.broadcast(blocks)
     joined = running.join(side, cond)
 
     start = F.col(_BEFORE) + F.col(_LOCAL)  # rows before this one in its group

@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.numbering import first_rows, has_few_values, number_rows
-from reelrank.operators.skew import join_split_hot
+from reelrank.operators.numbering import first_rows, number_rows
+from reelrank.operators.skew import join_split_hot, join_unique_side
 
 MOVIE = "movie"  # the titleType value that makes a title a movie
 MIN_VOTES = 50  # the least number of votes a ranked title needs
-BROADCAST_GROUPS = 100_000  # most per-group rows sent to every task
 
 ORDER_NAMES = ("rankingValue", "numberOfVotes", "titleId")
 
@@ -152,15 +151,14 @@ def ranking_per_title_type(
     *,
     min_votes: int = MIN_VOTES,
     partitions: int | None = None,
-    broadcast_groups: int = BROADCAST_GROUPS,
+    spread: int | None = None,
 ) -> DataFrame:
     """The same ranking for every non-NULL title type, each with its own mean.
 
     Types compare as written, so ``'movie'`` and ``'Movie'`` are separate
     groups.  A type holding most titles is spread over many range partitions
-    rather than held by one window task.  The per-type means are broadcast
-    once a count of the distinct types shows at most ``broadcast_groups`` of
-    them; otherwise they are joined by a shuffle, left to adaptive execution.
+    rather than held by one window task, and joined with its mean in place (see
+    ``join_unique_side``, which takes ``spread``).
     """
     typed = titles.where(F.col("titleType").isNotNull()).select(
         "titleType", "titleId", "primaryTitle"
@@ -170,10 +168,8 @@ def ranking_per_title_type(
     means = rated.groupBy("titleType").agg(
         F.try_divide(F.sum(votes).cast("double"), F.count(votes).cast("double")).alias("__mean")
     )
-    few = has_few_values(typed, ["titleType"], broadcast_groups)
     scored = (
-        rated.where(votes >= min_votes)
-        .join(F.broadcast(means) if few else means, "titleType")
+        join_unique_side(rated.where(votes >= min_votes), means, "titleType", spread=spread)
         .select(
             "titleType",
             "titleId",
@@ -189,5 +185,4 @@ def ranking_per_title_type(
         ORDER_NAMES,
         within=["titleType"],
         partitions=partitions,
-        few_groups=few,
     )

@@ -8,8 +8,11 @@ stored tables.  Spark errors (a missing path among them) propagate.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from reelrank import schemas
 from reelrank.functions.display import CELL_WIDTH, cell_text
@@ -20,6 +23,7 @@ from reelrank.plans import store
 from reelrank.plans.reports import build_reports
 from reelrank.schemas import Reports, Tables
 from reelrank.sources.tsv import TablePaths, load_tables
+from reelrank.workspace import stored
 
 PREVIEW_ROWS = 20  # rows the console view shows
 
@@ -60,13 +64,15 @@ def store_sink(root: str) -> Callable[[Reports], str]:
     """A sink that stores the ranking, then the credits, then commits both.
 
     Returns the run id.  If either write fails nothing is committed, so the
-    previously stored reports stay visible.
+    previously stored reports stay visible.  The order of the credits is
+    stored as their ``position``.
     """
 
     def write(reports: Reports) -> str:
         run = store.new_run_id()
         store.write_run(reports.ranking, root, "ranking", run)
-        store.write_run(reports.credits, root, "credits", run)
+        placed = reports.credits.withColumn("position", F.monotonically_increasing_id())
+        store.write_run(placed, root, "credits", run)
         store.commit(reports.ranking.sparkSession, root, run, ["ranking", "credits"])
         return run
 
@@ -79,13 +85,14 @@ def stored_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_credits(spark: SparkSession, root: str) -> DataFrame:
-    """The committed credits table (sort by total, then name, to read it)."""
-    return store.read_table(spark, root, "credits", schemas.CREDITS)
+    """The committed credits table, in the order of the report."""
+    placed = StructType([*schemas.CREDITS.fields, StructField("position", LongType())])
+    return store.read_table(spark, root, "credits", placed).orderBy("position").drop("position")
 
 
 def store_reports(tables: Tables, root: str, *, top_n: int | None = None, min_votes: int = MIN_VOTES) -> DataFrame:
     """Compute both reports, store them, and return the stored ranking."""
-    reports = build_reports(tables, top_n=top_n, min_votes=min_votes)
+    reports = build_reports(tables, top_n=top_n, min_votes=min_votes, keep=stored)
     store_sink(root)(reports)
     return stored_ranking(tables.titles.sparkSession, root)
 
@@ -99,8 +106,12 @@ def run_job(
     min_votes: int = MIN_VOTES,
     raw_dump: bool = False,
 ) -> Reports:
-    """Read the five dump files, build both reports and pass them to ``sink``."""
-    tables = load_tables(spark, paths, raw_dump=raw_dump)
-    reports = build_reports(tables, top_n=top_n, min_votes=min_votes)
+    """Read the five dump files, build both reports and pass them to ``sink``.
+
+    Every text file is parsed once, into columns that both reports read.
+    """
+    parsed = load_tables(spark, paths, raw_dump=raw_dump)
+    tables = Tables(**{f.name: stored(getattr(parsed, f.name), f.name) for f in fields(parsed)})
+    reports = build_reports(tables, top_n=top_n, min_votes=min_votes, keep=stored)
     sink(reports)
     return reports

@@ -7,6 +7,8 @@ their plan never carries the ranking's numbering.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from reelrank.operators.credits import credit_leaderboard
@@ -42,16 +44,20 @@ def build_reports(
     top_n: int | None = None,
     title_type: str = MOVIE,
     partitions: int | None = None,
+    keep: Callable[[DataFrame, str], DataFrame] = lambda rows, purpose: rows,
 ) -> Reports:
     """The ranking and the credit leaderboard.
 
     ``top_n=None`` ranks every qualifying movie and counts credits on all of
     them; ``top_n=20`` keeps the twenty best and counts credits on those.
+    ``keep`` may store the rated titles and the ranking (``workspace.stored``),
+    so that the mean and the credits read them instead of the tables.
     """
-    rated = rated_titles(tables.titles, tables.ratings, title_type)
+    rated = keep(rated_titles(tables.titles, tables.ratings, title_type), "rated-titles")
     scored = qualifying_titles(rated, min_votes=min_votes)
-    ranking = rank_scored(scored, top_n=top_n, partitions=partitions)
-    basis = scored if top_n is None else ranking
+    numbered = rank_scored(scored, top_n=top_n, partitions=partitions)
+    ranking = keep(numbered, "ranking")
+    basis = scored if top_n is None and ranking is numbered else ranking
     credits = credit_leaderboard(
         basis, tables.crew, tables.principals, tables.people, ranked_bound=top_n
     )

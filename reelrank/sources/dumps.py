@@ -26,16 +26,17 @@ from pyspark.sql import types as T
 from reelrank.functions.idlist import MISSING
 from reelrank.schemas import FILE_SCHEMAS
 
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 _INTEGRAL = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
 
 
 def _text() -> Column:
-    return F.regexp_replace(F.col("line"), "\r$", "")
+    return F.regexp_replace(F.col("line"), r"\r\z", "")
 
 
-def _typed(field: Column, data_type: T.DataType) -> Column:
+def typed_field(field: Column, data_type: T.DataType) -> Column:
+    """A text field's value: a number only if it is plainly written, else NULL."""
     if isinstance(data_type, T.StringType):
         return field
     pattern = PLAIN_INTEGER if isinstance(data_type, _INTEGRAL) else PLAIN_DECIMAL
@@ -59,7 +60,7 @@ def parse_lines(lines: DataFrame, file: str, keep: tuple[str, ...] = ()) -> Data
     cols = []
     for i, f in enumerate(schema.fields):
         raw = F.nullif(F.get(fields, i), F.lit(""))
-        cols.append(_typed(raw, f.dataType).cast(f.dataType).alias(f.name))
+        cols.append(typed_field(raw, f.dataType).cast(f.dataType).alias(f.name))
     return data_lines(lines, file).select(*keep, *cols)
 
 
@@ -93,9 +94,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     number_bad = F.lit(False)
     for c in checks:
         number_bad = number_bad | c
-    open_quote = F.exists(
-        "__f", lambda x: x.startswith('"') & ((F.length(x) == 1) | ~x.endswith('"'))
-    )
+    open_quote = F.exists("__f", lambda x: x.startswith('"') & ~x.endswith('"'))
     reasons = F.filter(
         F.array(
             F.when(count_bad, F.lit("field_count")),

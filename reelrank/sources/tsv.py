@@ -2,8 +2,8 @@
 
 Fields bind by position; the header line is skipped whatever its names; an
 empty field is NULL; the missing-value marker ``\\N`` stays text in text
-columns; a number that does not parse is NULL and the rest of the row is
-kept.  Spark's line reader already treats ``\\r\\n`` as one line end and
+columns; a number that is not plainly written (``7,5``, ``1e1``, ``NaN``) is
+NULL and the rest of the row is kept, as for raw dump lines.  Spark's line reader already treats ``\\r\\n`` as one line end and
 skips empty lines.  A missing path raises Spark's ``PATH_NOT_FOUND`` error,
 which names the path.
 """
@@ -13,10 +13,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from reelrank import schemas
 from reelrank.schemas import Tables
+from reelrank.sources.dumps import typed_field
 
 
 def read_tsv(
@@ -30,8 +32,9 @@ def read_tsv(
     ``raw_dump=True`` reads unquoted dumps: quote characters are plain text
     and ``\\N`` becomes NULL.
     """
+    text = StructType([type(f)(f.name, StringType()) for f in schema.fields])
     reader = (
-        spark.read.schema(schema)
+        spark.read.schema(text)
         .option("sep", "\t")
         .option("header", True)
         .option("mode", "PERMISSIVE")
@@ -39,7 +42,8 @@ def read_tsv(
     )
     if raw_dump:
         reader = reader.option("quote", "").option("nullValue", "\\N")
-    return reader.csv(path)
+    rows = reader.csv(path)
+    return rows.select(*[typed_field(F.col(f.name), f.dataType).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 @dataclass(frozen=True)

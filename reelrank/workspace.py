@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _KEY = "spark.checkpoint.dir"
 
@@ -31,3 +31,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the checkpoint root and read back.
+
+    Later steps read the files instead of computing ``df`` again, also after
+    an executor is lost.
+    """
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

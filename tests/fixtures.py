@@ -1,6 +1,7 @@
 """Small hand-built tables: the golden example and an edge-case set.
 
-All rows are made up for the tests; ids and names are placeholders.
+The golden rows are the worked example of both reports, with their expected results;
+the edge cases are made up for the tests.
 """
 
 from __future__ import annotations
