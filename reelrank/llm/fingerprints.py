@@ -91,7 +91,8 @@ def with_next(docs: DataFrame, compute: Callable, schema: str) -> DataFrame:
     and rows that repeat an id follow each other by text.
     """
     spark = docs.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions") or 200)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions") or 200)
+    ranges = 4 * partitions  # several for each partition, so that hashing spreads them evenly
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("place"), F.coalesce("text", F.lit("")).alias("text"))
     cuts = rows.select(F.percentile_approx("place", [i / ranges for i in range(1, ranges)] or [0.5], 20 * ranges)).first()[0]
     cuts = sorted(set(cuts or []))
@@ -119,7 +120,7 @@ def with_next(docs: DataFrame, compute: Callable, schema: str) -> DataFrame:
     names = [field.split()[0] for field in schema.split(", ")]
     return (
         sent.select("to.into", "to.guest", "place", "text")
-        .repartition(ranges, "into")
+        .repartition(partitions, "into")
         .sortWithinPartitions("into", "guest", F.col("place").desc(), "text")
         .mapInArrow(follow, schema)
     )
