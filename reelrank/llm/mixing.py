@@ -111,8 +111,17 @@ def fit_words(size: np.ndarray, n: np.ndarray, budget: int) -> np.ndarray:
     """How many of the ``n`` documents of each ``size`` to take for ``budget`` words.
 
     The sum is the budget, or the nearest one below it that the last choice
-    can reach.
+    can reach.  The order in which the lengths come makes no difference, so
+    every run takes the same documents.
     """
+    order = np.argsort(size, kind="stable")
+    taken = np.empty(len(size), np.int64)
+    taken[order] = _fit_sorted(size[order], n[order], budget)
+    return taken
+
+
+def _fit_sorted(size: np.ndarray, n: np.ndarray, budget: int) -> np.ndarray:
+    """``fit_words`` for lengths in ascending order."""
     total = int((size * n).sum())
     taken = np.zeros(len(size), np.int64)
     if budget <= 0 or not total:

@@ -109,6 +109,14 @@ def test_budget_is_met_by_whole_documents():
         assert 0 <= budget - (size * taken).sum() <= size.max()
 
 
+def test_the_order_of_lengths_makes_no_difference():
+    pick = np.random.default_rng(4)
+    for budget in (500, 3000, 90_000):
+        size, n = np.arange(1, 101), pick.integers(1, 50, 100)
+        taken, shuffled = fit_words(size, n, budget), pick.permutation(100)
+        assert (fit_words(size[shuffled], n[shuffled], budget) == taken[shuffled]).all()
+
+
 def test_sources_get_their_targets(spark):
     pick = random.Random(2)
     sources = ["a", "b", "c", "d", None]
