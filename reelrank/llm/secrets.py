@@ -16,8 +16,9 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sixteen or more characters of keys and tokens, a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}"
+# Sixteen or more characters of keys and tokens, a digit among them.  An equals
+# sign ends a name or pads the end of a value.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![=\"'`]?[A-Za-z0-9+/_-]))?"
 AROUND = 48  # characters before and after a candidate that are looked at
 
 # Names that secrets go by, and names of long strings that are none.
@@ -32,20 +33,27 @@ MEASURES = (
 )
 
 
-def candidates(docs: DataFrame) -> DataFrame:
-    """``(doc_id, number, before, value, after)``: every candidate of every whole text, from number 0."""
+def candidates(docs: DataFrame, *kept: str) -> DataFrame:
+    """``(doc_id, number, before, value, after)``: every candidate of every whole text, from number 0.
+
+    The columns ``kept`` of ``docs`` come along, such as labels.
+    """
     found = docs.select(
         F.col("doc_id").cast("long"),
         F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"),
         F.split("text", CANDIDATE).alias("between"),
+        *kept,
     ).where(F.size("values") > 0)
-    rows = found.select("doc_id", "between", F.posexplode("values").alias("number", "value"))
+    rows = found.select("doc_id", "between", "values", *kept, F.posexplode("values").alias("number", "value"))
+    # A long name is a candidate too, and still stands before its value.
+    earlier = [F.coalesce(F.get(c, F.col("number") - 1), F.lit("")) for c in ("between", "values")]
     return rows.select(
         "doc_id",
         "number",
-        F.right(F.get("between", F.col("number")), F.lit(AROUND)).alias("before"),
+        F.right(F.concat(*earlier, F.get("between", F.col("number"))), F.lit(AROUND)).alias("before"),
         "value",
         F.left(F.get("between", F.col("number") + 1), F.lit(AROUND)).alias("after"),
+        *kept,
     )
 
 
