@@ -1,6 +1,6 @@
 """Secrets in texts, with false positives removed by a random forest.
 
-A pattern finds strings that could be keys or tokens.  A forest trained on
+A pattern finds strings that could be keys, tokens or passwords.  A forest trained on
 labelled findings then tells secrets from checksums, file names, numbers and
 the like, by the string itself and by what stands around it.  Everything runs
 as column expressions and Spark's own forest.
@@ -16,14 +16,26 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sixteen or more characters of keys and tokens, a digit among them.  An equals
-# sign ends a name or pads the end of a value.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![=\"'`]?[A-Za-z0-9+/_-]))?"
 AROUND = 48  # characters before and after a candidate that are looked at
 
 # Names that secrets go by, and names of long strings that are none.
 SECRET_NAMES = "api auth bearer credential key passwd password private pwd secret token"
 HARMLESS_NAMES = "account blob build card checksum commit digest etag hash id image invoice md5 order phone rev sha sha1 sha256 uuid version"
+
+# Any value that a secret's name and an assignment stand before: all between
+# quotes, or up to a white space without the punctuation that follows it.
+_ASSIGNED = (
+    r"(?<=[:=>\s\"'`])(?<=[:=>][ \t]{0,16}\\?[\"'`]?)"  # quick to fail in plain text
+    rf"(?<=(?i:{SECRET_NAMES.replace(' ', '|')})[A-Za-z0-9_-]{{0,32}}[\\\"'`\])]{{0,3}}[ \t]{{0,16}}[:=]{{1,2}}>?[ \t]{{0,16}}\\?[\"'`]?)"
+    r"(?!(?i:basic|bearer)\s)(?:"
+    + "|".join(rf"(?<={q})[^{q}\r\n]*[^{q}\\\r\n](?=\\?{q})" for q in "\"'`")
+    + r"|[^\s\"'`\\:=>&][^\s\"'`&]*(?<![.,;:)\]}>]))"
+)
+# Sixteen or more characters of keys and tokens anywhere.  An equals sign ends
+# a name or pads the end of a value.
+_LONG = r"(?<![A-Za-z0-9+/_-])(?=[+/_-]*+[A-Za-z0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![=\"'`]?[A-Za-z0-9+/_-]))?"
+CANDIDATE = f"{_ASSIGNED}|{_LONG}"
+
 # Parts of words that random strings seldom hold.
 DICTIONARY = "able ample and at com con ed ent er es est for http in ing ion is ment name on or page per pro re st test th the ti user ver ww".split()
 
@@ -62,8 +74,8 @@ def _count(column: str | Column, pattern: str) -> Column:
 
 
 def _any_word(column: Column, words: str) -> Column:
-    """Whether the last words of ``column`` name one of ``words``."""
-    return column.rlike(rf"(?i)(?:^|[^a-z])(?:{words.replace(' ', '|')})(?:[^a-z]+[a-z]*)?[^a-z]*$").cast("double")
+    """Whether the last words of ``column`` name one of ``words``, as in ``api_key`` or ``apiKey``."""
+    return column.rlike(rf"(?i)(?:^|[^a-z]|(?-i:(?<=[a-z])(?=[A-Z])))(?:{words.replace(' ', '|')})(?:[^a-z]+[a-z]*)?[^a-z]*$").cast("double")
 
 
 def measured(findings: DataFrame) -> DataFrame:
@@ -108,7 +120,8 @@ def scan_secrets(docs: DataFrame, secret_filter: PipelineModel) -> DataFrame:
 
     ``number`` counts the candidates of a text, ``score`` is the forest's
     probability that it is a secret, and ``secret`` says whether that is at
-    least one half.  The value itself isn't returned.  NULL and empty texts
+    least one half.  The value itself isn't returned; ``masked`` shows at most
+    a quarter of it.  NULL and empty texts
     have no candidates.
     """
     scored = secret_filter.transform(measured(candidates(docs)))
@@ -116,7 +129,7 @@ def scan_secrets(docs: DataFrame, secret_filter: PipelineModel) -> DataFrame:
     return scored.select(
         "doc_id",
         "number",
-        F.concat(F.left("value", F.lit(4)), F.lit("..."), F.length("value").cast("string")).alias("masked"),
+        F.concat(F.left("value", F.least(F.lit(4), F.floor(F.length("value") / 4).cast("int"))), F.lit("..."), F.length("value").cast("string")).alias("masked"),
         F.sha2("value", 256).alias("value_sha256"),
         score.alias("score"),
         (score >= 0.5).alias("secret"),
