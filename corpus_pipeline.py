@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, folder)``, where ``docs`` is what the stage
 before kept and ``folder`` holds the tables, and returns a DataFrame.  All
-but the last return documents with their columns.  ``run`` stores each stage
+but the last return documents with their columns and ``row_key``, which the
+first stage gives every row.  Document ids can be NULL or repeat, so rows are
+dropped and repeated by their key; the packed pieces carry the document id.  ``run`` stores each stage
 and reads it again, so a lost executor never repeats an earlier stage.
 """
 
@@ -16,34 +18,43 @@ from reelrank.llm.documents import fold, stored
 from reelrank.sources.parquet import read_table
 
 
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The documents with their row key as ``doc_id``."""
+    return docs.drop("doc_id").withColumnRenamed("row_key", "doc_id")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ids aren't in ``dropped``; those with a NULL id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose row keys aren't the ``doc_id`` of a row in ``dropped``."""
+    return docs.join(dropped.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity score doesn't reject."""
     labels = read_table(spark, folder, "labels")
     model = toxicity.fit_toxicity(docs, labels, fold("doc_id", 3) != 1)
-    return _without(docs, toxicity.score_toxicity(docs, model).where(F.col("score") >= queries.SURE))
+    # Stored, because a row that is computed again could get another key.
+    docs = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "row-keys")
+    return _without(docs, toxicity.score_toxicity(_by_key(docs), model).where(F.col("score") >= queries.SURE))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"))
+    return _without(docs, exact_dedup.exact_duplicates(_by_key(docs)).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, queries.SIMHASH_WORDS, queries.SIMHASH_BITS)
+    groups = simhash.near_duplicates(_by_key(docs), queries.SIMHASH_WORDS, queries.SIMHASH_BITS)
     return _without(docs, groups.where("doc_id <> component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mix by source weights; a document that it takes twice comes twice."""
-    taken = mixing.mix_sources(docs, queries.SOURCE_WEIGHTS, queries.MIX_SHARE, queries.MOST_REPEATS)
-    copies = taken.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return docs.join(copies.select("doc_id"), "doc_id").select(*docs.columns)
+    taken = mixing.mix_sources(_by_key(docs), queries.SOURCE_WEIGHTS, queries.MIX_SHARE, queries.MOST_REPEATS)
+    copies = taken.where("copies > 0").select(
+        F.col("doc_id").alias("row_key"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    )
+    return docs.join(copies.select("row_key"), "row_key").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
