@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, fingerprints, language, mixing, packing, quality, simhash, token_counts, toxicity
+from reelrank.llm import byte_encoding, exact_dedup, fingerprints, language, mixing, packing, quality, simhash, token_counts, toxicity
 from reelrank.llm.documents import fold
 from reelrank.sources.parquet import read_table
 
@@ -95,3 +95,17 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), SIMHASH_WORDS, SIMHASH_BITS)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as file:
+        ranks = file.read()
+    encoded = byte_encoding.encode_documents(read_table(spark, folder, "documents"), ranks)
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return byte_encoding.decode_documents(encoded, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
