@@ -10,10 +10,11 @@ the session's checkpoint folder (see ``reelrank.workspace``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.functions.idlist import id_list
 from reelrank.operators import credits as cr
-from reelrank.operators import feed, history, quality, sketches
+from reelrank.operators import collaboration, feed, history, overview, people, quality, sketches
 from reelrank.operators import ranking as rk
 from reelrank.operators.numbering import number_rows
 from reelrank.plans import job, tables
@@ -21,7 +22,7 @@ from reelrank.plans.reports import ranked_rows
 from reelrank.schemas import Tables
 from reelrank.sources import dumps
 from reelrank.sources.parquet import load_catalogue, read_table
-from reelrank.workspace import new_folder
+from reelrank.workspace import new_folder, stored
 
 TOP = 20  # the documented size of the top-movies report
 
@@ -173,6 +174,50 @@ def credited_people_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.credited_people_estimate(ranked_rows(t), t.crew, t.principals)
 
 
+def catalogue_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Directing, writing and billed credits of every person id over the whole catalogue."""
+    lists = split_id_list(spark, folder).select(
+        F.col("directorList").alias("directorIds"), F.col("writerList").alias("writerIds")
+    )
+    return cr.catalogue_credits(lists, read_table(spark, folder, "principals"))
+
+
+# -- people and whom they work with ----------------------------------------
+
+
+def people_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """How highly the films of each director, writer, actor and other person rank."""
+    t = _tables(spark, folder)
+    return people.people_ranking(_title_places(t), t.crew, t.principals, t.people)
+
+
+def filmographies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every person's ranked movies, best first, with all roles held on each."""
+    t = _tables(spark, folder)
+    return people.filmographies(rk.movie_ranking(t.titles, t.ratings), t.crew, t.principals, t.people)
+
+
+def frequent_collaborators(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of people who worked together on two or more ranked movies."""
+    t = _tables(spark, folder)
+    titles = _title_places(t)
+    pairs = collaboration.frequent_collaborators(collaboration.film_people(titles, t.crew, t.principals, t.people))
+    best = titles.select("place", F.col("titleId").alias("bestTitleId"))
+    return pairs.join(best, "place").select("personA", "personB", "titles", "bestTitleId")
+
+
+def collaboration_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """How many shared movies lie between each person and the people of the top-ranked movie."""
+    t = _tables(spark, folder)
+    titles = _title_places(t)
+    credits = collaboration.film_people(titles, t.crew, t.principals, t.people)
+    return collaboration.collaboration_distance(credits, titles.agg(F.min("place").alias("place")))
+
+
+def _title_places(tables: Tables) -> DataFrame:
+    return stored(people.title_places(ranked_rows(tables)), "title-places")
+
+
 # -- building blocks of the two reports -----------------------------------
 
 
@@ -241,9 +286,28 @@ def ranking_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.ranking_history(t.titles, t.ratings, read_table(spark, folder, "rating_updates"))
 
 
+def top20_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each movie held a place in the top twenty while the feed ran."""
+    t, updates = _tables(spark, folder), read_table(spark, folder, "rating_updates")
+    return history.top_spells(history.scored_days(t.titles, t.ratings, updates), updates, TOP)
+
+
+def genre_decade_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked movies by genre and decade: how many, how well rated, and the best one."""
+    t = _tables(spark, folder)
+    rated = rk.rated_titles(t.titles, t.ratings, keep=("genres", "startYear"))
+    return overview.genre_decade_report(rk.qualifying_titles(rated))
+
+
 # -- data quality ----------------------------------------------------------
 
 
+def ranking_exclusions(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each title that isn't in the ranking is missing from it."""
+    t = _tables(spark, folder)
+    return overview.ranking_exclusions(t.titles, t.ratings)
+
+
 def crew_list_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Crew lists a plain comma split would misread."""
     return quality.crew_list_anomalies(read_table(spark, folder, "crew"))

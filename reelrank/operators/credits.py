@@ -68,6 +68,27 @@ def listed_credits(
     return people.where("personId IS NOT NULL").groupBy("personId").agg(F.sum("weight").alias(name))
 
 
+def count_listed(lists: DataFrame, column: str, name: str) -> DataFrame:
+    """``(personId, name)``: how often each person id stands in one list column, an array or text."""
+    return count_people(lists.select(F.explode(ids_in(lists, column)).alias("personId")).where("personId IS NOT NULL"), name)
+
+
+def catalogue_credits(crew: DataFrame, principals: DataFrame) -> DataFrame:
+    """``(personId, directed, written, billed)`` over all titles, ranked or not.
+
+    ``crew`` may hold its lists as arrays or as text.  Each count is complete
+    before they meet, so a person reaches the last step as three rows at most.
+    """
+    counts = [
+        count_listed(crew, "directorIds", "directed"),
+        count_listed(crew, "writerIds", "written"),
+        count_people(principals.select(F.col("principalId").alias("personId")).where("personId IS NOT NULL"), "billed"),
+    ]
+    rows = counts[0].unionByName(counts[1], allowMissingColumns=True).unionByName(counts[2], allowMissingColumns=True)
+    totals = [F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("directed", "written", "billed")]
+    return rows.groupBy("personId").agg(*totals)
+
+
 def crew_person_rows(crew: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One ``(titleId, role, personId)`` row per token of each crew list.
 

@@ -519,3 +519,136 @@ SELECT CAST(row_number() OVER (ORDER BY c.totalCredits DESC, pe.primaryName ASC
 FROM counts c JOIN people pe ON c.personId = pe.personId
 ORDER BY position"""
 )
+
+CATALOGUE_CREDITS = f"""
+WITH each AS (
+  SELECT unnest({_tokens('directorIds')}) AS personId, 1 AS directed, 0 AS written, 0 AS billed FROM crew
+  UNION ALL SELECT unnest({_tokens('writerIds')}), 0, 1, 0 FROM crew
+  UNION ALL SELECT principalId, 0, 0, 1 FROM principals WHERE principalId IS NOT NULL)
+SELECT personId, CAST(sum(directed) AS BIGINT) AS directed, CAST(sum(written) AS BIGINT) AS written,
+       CAST(sum(billed) AS BIGINT) AS billed
+FROM each GROUP BY personId
+"""
+
+# Ranked titles with their best row, and who did what on each; only people with a people row.
+_FILM_PEOPLE = (
+    _SCORED
+    + f""",
+best AS (
+  SELECT titleId, min(rank) AS rank, arg_min(rankingValue, rank) AS value, arg_min(coalesce(primaryTitle, '<none>'), rank) AS title
+  FROM ranking GROUP BY titleId),
+named AS (SELECT personId, min(primaryName) AS name FROM people GROUP BY personId),
+did AS (
+  SELECT titleId, 'director' AS role, unnest({_tokens('directorIds')}) AS personId FROM crew
+  UNION SELECT titleId, 'writer', unnest({_tokens('writerIds')}) FROM crew
+  UNION SELECT titleId, category, principalId FROM principals),
+film AS (SELECT d.*, b.rank, b.value, b.title, n.name FROM did d JOIN best b USING (titleId) JOIN named n USING (personId))
+"""
+)
+
+PEOPLE_RANKING = (
+    _FILM_PEOPLE
+    + """
+SELECT role, personId, any_value(name) AS name, count(*) AS movies, sum(value) AS totalValue, avg(value) AS meanValue,
+       arg_min(titleId, rank) AS bestTitleId
+FROM film WHERE role IS NOT NULL GROUP BY role, personId
+"""
+)
+
+FILMOGRAPHIES = (
+    _FILM_PEOPLE
+    + """
+SELECT personId, any_value(name) AS name, row_number() OVER (PARTITION BY personId ORDER BY rank) AS position, titleId,
+       nullif(any_value(title), '<none>') AS primaryTitle, rank,
+       coalesce(list(role ORDER BY role) FILTER (WHERE role IS NOT NULL), []) AS roles
+FROM film GROUP BY personId, titleId, rank
+"""
+)
+
+FREQUENT_COLLABORATORS = (
+    _FILM_PEOPLE
+    + """,
+pair AS (SELECT DISTINCT titleId, personId, rank FROM film)
+SELECT a.personId AS personA, b.personId AS personB, count(*) AS titles, arg_min(titleId, a.rank) AS bestTitleId
+FROM pair a JOIN pair b USING (titleId) WHERE a.personId < b.personId
+GROUP BY ALL HAVING count(*) >= 2
+"""
+)
+
+COLLABORATION_DISTANCE = (
+    _FILM_PEOPLE.replace("WITH", "WITH RECURSIVE", 1)
+    + """,
+pair AS (SELECT DISTINCT titleId, personId, rank FROM film),
+reach AS (
+  SELECT personId, 0 AS distance FROM pair WHERE rank = 1
+  UNION
+  SELECT b.personId, r.distance + 1 FROM reach r JOIN pair a USING (personId) JOIN pair b ON a.titleId = b.titleId
+  WHERE r.distance < 12)
+SELECT personId, min(distance) AS distance FROM reach GROUP BY personId
+"""
+)
+
+# The ranking at the end of each feed day.
+_DAILY = """
+WITH snap AS (SELECT DISTINCT *, CAST(timezone('UTC', snapshot_at) AS DATE) AS since FROM rating_updates),
+days AS (SELECT DISTINCT since AS day FROM snap),
+latest AS (
+  SELECT d.day, s.* FROM days d JOIN snap s ON s.since <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, s.titleId ORDER BY snapshot_at DESC, received_at DESC, update_id DESC) = 1),
+current AS (
+  SELECT day, titleId, averageRating, numberOfVotes FROM latest
+  UNION ALL
+  SELECT d.day, r.titleId, r.averageRating, r.numberOfVotes FROM days d, ratings r
+  WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.day = d.day AND l.titleId = r.titleId)),
+rated AS (SELECT c.*, t.primaryTitle FROM current c JOIN titles t USING (titleId) WHERE t.titleType = 'movie'),
+means AS (SELECT day, CAST(sum(numberOfVotes) AS DOUBLE) / count(numberOfVotes) AS m FROM rated GROUP BY day),
+scored AS (
+  SELECT r.*, (CAST(numberOfVotes AS DOUBLE) / m) * averageRating AS rankingValue
+  FROM rated r JOIN means USING (day) WHERE numberOfVotes >= 50),
+history AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY rankingValue DESC NULLS LAST, numberOfVotes DESC, titleId,
+              averageRating NULLS FIRST, primaryTitle NULLS FIRST) AS INTEGER) AS rank
+  FROM scored)
+"""
+
+RANKING_HISTORY = _DAILY + "SELECT day, titleId, averageRating, numberOfVotes, primaryTitle, rankingValue, rank FROM history"
+
+TOP20_SPELLS = (
+    _DAILY
+    + """,
+daily AS (SELECT titleId, day, min(rank) AS rank FROM history WHERE rank <= 20 GROUP BY titleId, day),
+numbered AS (SELECT day, row_number() OVER (ORDER BY day) AS n FROM days),
+runs AS (SELECT *, n - row_number() OVER (PARTITION BY titleId ORDER BY day) AS run FROM daily JOIN numbered USING (day))
+SELECT titleId, min(day) AS first_day, max(day) AS last_day, count(*) AS days, min(rank) AS best_rank FROM runs GROUP BY titleId, run
+"""
+)
+
+GENRE_DECADE_REPORT = r"""
+WITH rated AS (
+  SELECT r.*, t.genres, t.startYear FROM titles t JOIN ratings r ON t.titleId = r.titleId WHERE t.titleType = 'movie'),
+scored AS (
+  SELECT *, (CAST(numberOfVotes AS DOUBLE) / (SELECT CAST(sum(numberOfVotes) AS DOUBLE) / count(numberOfVotes) FROM rated))
+            * averageRating AS rankingValue
+  FROM rated WHERE numberOfVotes >= 50),
+ranking AS (
+  SELECT *, row_number() OVER (ORDER BY rankingValue DESC NULLS LAST, numberOfVotes DESC, titleId) AS rank,
+         CASE WHEN regexp_full_match(startYear, '[0-9]{4}') THEN CAST(startYear AS INTEGER) // 10 * 10 END AS decade,
+         list_distinct(list_filter(string_split(CASE WHEN genres = '\N' THEN '' ELSE coalesce(genres, '') END, ','), lambda g: g <> '')) AS list
+  FROM scored),
+each AS (SELECT *, unnest(CASE WHEN len(list) = 0 THEN [NULL] ELSE list END) AS genre FROM ranking)
+SELECT genre, decade, count(*) AS movies, CAST(sum(numberOfVotes) AS BIGINT) AS votes,
+       avg(averageRating) AS meanRating, arg_min(titleId, rank) AS bestTitleId
+FROM each GROUP BY genre, decade
+"""
+
+RANKING_EXCLUSIONS = """
+SELECT titleId,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM titles m WHERE m.titleId = t.titleId AND m.titleType = 'movie') THEN 'not_movie'
+            WHEN NOT EXISTS (SELECT 1 FROM ratings r WHERE r.titleId = t.titleId) THEN 'unrated'
+            WHEN NOT EXISTS (SELECT 1 FROM ratings r WHERE r.titleId = t.titleId AND r.numberOfVotes IS NOT NULL) THEN 'no_votes'
+            ELSE 'few_votes' END AS reason
+FROM (SELECT DISTINCT titleId FROM titles) t
+WHERE NOT EXISTS (
+  SELECT 1 FROM titles m JOIN ratings r ON m.titleId = r.titleId
+  WHERE m.titleId = t.titleId AND m.titleType = 'movie' AND r.numberOfVotes >= 50)
+"""

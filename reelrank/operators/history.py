@@ -1,4 +1,4 @@
-"""The movie ranking as it stood at the end of each day of the rating feed."""
+"""The movie ranking as it stood at the end of each day of the rating feed, and how long movies led it."""
 
 from __future__ import annotations
 
@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from reelrank.operators.feed import utc_day
 from reelrank.operators.numbering import number_rows
 from reelrank.operators.ranking import MIN_VOTES, MOVIE, ORDER_NAMES, ranking_order, weighted_score
-from reelrank.operators.skew import join_unique_side
+
+TOP = 20  # places that count as the top of a day's ranking
 
 
 def ranking_history(
     titles: DataFrame, ratings: DataFrame, updates: DataFrame, *, min_votes: int = MIN_VOTES, title_type: str = MOVIE
 ) -> DataFrame:
-    """One ranking per feed day, ``day`` first, however late snapshots arrived.
+    """One ranking per feed day, ``day`` first, however late snapshots arrived."""
+    scored = scored_days(titles, ratings, updates, min_votes=min_votes, title_type=title_type)
+    return number_rows(scored, ranking_order(), ORDER_NAMES, within=["day"])
+
+
+def scored_days(
+    titles: DataFrame, ratings: DataFrame, updates: DataFrame, *, min_votes: int = MIN_VOTES, title_type: str = MOVIE
+) -> DataFrame:
+    """The rows of every feed day's ranking with their score, before they are numbered.
 
     A title's rating holds from the day of its snapshot to the day before its
     next one; until its first snapshot the ratings table holds.  Each of these
@@ -38,7 +47,8 @@ def ranking_history(
     votes = F.col("numberOfVotes")
     mean = F.try_divide(F.sum(votes).cast("double"), F.count(votes).cast("double"))
     means = rated.groupBy("day").agg(mean.alias("mean"))
-    scored = join_unique_side(rated.where(votes >= min_votes), means, "day").select(
+    # One row per feed day, as in ``days``.
+    return rated.where(votes >= min_votes).join(F.broadcast(means), "day").select(
         "day",
         "titleId",
         "averageRating",
@@ -46,7 +56,26 @@ def ranking_history(
         "primaryTitle",
         weighted_score(votes, F.col("mean"), F.col("averageRating")).alias("rankingValue"),
     )
-    return number_rows(scored, ranking_order(), ORDER_NAMES, within=["day"])
+
+
+def top_spells(scored: DataFrame, updates: DataFrame, top: int = TOP) -> DataFrame:
+    """``(titleId, first_day, last_day, days, best_rank)``: each unbroken stay in the daily top ``top``.
+
+    ``scored`` comes from ``scored_days``.  Every task keeps only its own best
+    rows of each day, so the whole history is neither numbered nor moved.  A
+    date without any snapshot is no feed day and breaks nothing.
+    """
+    order = Window.partitionBy("day").orderBy(*ranking_order())
+    best = scored.select("day", *ORDER_NAMES).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    daily = best.groupBy("titleId", "day").agg(F.min("rank").alias("rank"))  # a title can hold two places
+    days = updates.select(utc_day("snapshot_at").alias("day")).distinct()
+    days = days.withColumn("number", F.row_number().over(Window.orderBy("day")))  # one row per feed day
+    # Days in a row have numbers that rise with the title's own count of days.
+    spell = F.col("number") - F.row_number().over(Window.partitionBy("titleId").orderBy("day"))
+    spells = daily.join(F.broadcast(days), "day").withColumn("spell", spell).groupBy("titleId", "spell")
+    return spells.agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("days"), F.min("rank").alias("best_rank")
+    ).drop("spell")
 
 
 def _within(day: Column) -> Column:

@@ -21,7 +21,7 @@ task.  ``number_rows`` gives the same numbers with a distributed plan:
    ``chunk`` rows so no row expands into one huge array.
 
 Steps 3 and 4 read the same range shuffle; Spark reuses one exchange for
-both (or the placed rows are checkpointed when exchange reuse is off), and
+both (or the placed rows are checkpointed where it can't), and
 the explicit partition count keeps adaptive execution from coalescing the
 two reads differently.  The sort adds every remaining column as a final
 tie-break, so a recomputed partition yields the same numbering.
@@ -37,6 +37,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.workspace import checkpoint_root
+
 _COPIES = "__copies"
 _PART = "__part"
 _LOCAL = "__local"
@@ -144,7 +146,8 @@ def number_rows(
     """
     n = _partitions(df, partitions)
     cols = df.columns
-    if all(isinstance(f.dataType, _ORDERABLE) for f in df.schema.fields):
+    flat = all(isinstance(f.dataType, _ORDERABLE) for f in df.schema.fields)
+    if flat:
         distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
     else:
         # Rows with map or nested columns cannot be grouped; number them as they are.
@@ -152,9 +155,11 @@ def number_rows(
     groups = [F.col(c).asc_nulls_first() for c in within]
     keys = [*groups, *order, *tie_break_columns(df, [*within, *order_names])]
     placed = distinct.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    if not _reuses_exchanges(df):
-        # Both branches below must see the same partitioning; without
-        # exchange reuse, materialise it once in the checkpoint folder.
+    if not (flat and _reuses_exchanges(df)):
+        # Both branches below must see the same partitioning.  Spark shuffles
+        # twice without exchange reuse, or when only one branch reads a column
+        # that isn't among the keys; then materialise it once in the checkpoint folder.
+        checkpoint_root(df.sparkSession)
         placed = placed.checkpoint(eager=True)
 
     counter = _running_copies(bool(within))

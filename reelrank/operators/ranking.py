@@ -9,6 +9,8 @@ follow the score (NULL last), then votes, then title id, and are numbered
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,12 @@ def ranking_order() -> list[Column]:
 
 
 def rated_titles(
-    titles: DataFrame, ratings: DataFrame, title_type: str = MOVIE, *, split_hot: bool = False
+    titles: DataFrame,
+    ratings: DataFrame,
+    title_type: str = MOVIE,
+    *,
+    split_hot: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Every (title, rating) pair of a title whose type equals ``title_type``.
 
@@ -41,12 +48,13 @@ def rated_titles(
     plain join; for tables where one title id holds a large share of either
     side (``repeated_title_ids`` shows it), ``split_hot=True`` joins such ids
     in place with ``reelrank.operators.skew.join_split_hot``, at the price
-    of a key count over both sides and extra scans.
+    of a key count over both sides and extra scans.  Columns of ``titles``
+    named in ``keep`` are carried along.
     """
-    kept = titles.where(F.col("titleType") == F.lit(title_type)).select("titleId", "primaryTitle")
+    kept = titles.where(F.col("titleType") == F.lit(title_type)).select("titleId", "primaryTitle", *keep)
     scores = ratings.select("titleId", "averageRating", "numberOfVotes")
     joined = join_split_hot(kept, scores, "titleId") if split_hot else kept.join(scores, "titleId")
-    return joined.select("titleId", "averageRating", "numberOfVotes", "primaryTitle")
+    return joined.select("titleId", "averageRating", "numberOfVotes", "primaryTitle", *keep)
 
 
 def mean_votes(rated: DataFrame) -> DataFrame:

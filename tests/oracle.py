@@ -31,25 +31,28 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, digits=None):
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if isinstance(v, float) and digits:
+        return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 
-def normalize(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def normalize(rows, digits=None) -> Counter:
+    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def differences(spark_cols, spark_rows, duck_cols, duck_rows, limit: int = 5) -> list[str]:
+def differences(spark_cols, spark_rows, duck_cols, duck_rows, limit: int = 5, digits: int | None = None) -> list[str]:
+    """What differs; with ``digits``, doubles count as equal if so many digits agree."""
     problems = []
     if list(spark_cols) != list(duck_cols):
         problems.append(f"columns {list(spark_cols)} != {list(duck_cols)}")
-    a, b = normalize(spark_rows), normalize(duck_rows)
+    a, b = normalize(spark_rows, digits), normalize(duck_rows, digits)
     if a != b:
         only_spark = list((a - b).elements())[:limit]
         only_duck = list((b - a).elements())[:limit]

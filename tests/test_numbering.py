@@ -120,3 +120,40 @@ def test_hot_group_of_copies(spark):
             assert len(numbered) == len(rows)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+def _scored(spark, n=400):
+    rows = [(f"t{i * 37 % n:04d}", float(i % 11), i % 5 + 50, ["a"] * (i % 3)) for i in range(n)]
+    return spark.createDataFrame(rows, "titleId string, rankingValue double, numberOfVotes long, roles array<string>").repartition(5)
+
+
+def _right_ranks(numbered):
+    order = sorted(numbered, key=lambda r: (-r.rankingValue, -r.numberOfVotes, r.titleId))
+    return [r.rank for r in order] == list(range(1, len(order) + 1))
+
+
+def test_rows_with_a_list_column_are_all_numbered(spark):
+    df = _scored(spark)
+    numbered = number_rows(df, ranking_order(), ORDER_NAMES, partitions=6).collect()
+    assert len(numbered) == 400 and _right_ranks(numbered)
+    grouped = number_rows(df, ranking_order(), ORDER_NAMES, within=["numberOfVotes"], partitions=6).collect()
+    assert len(grouped) == 400
+    for votes in range(50, 55):
+        assert _right_ranks([r for r in grouped if r.numberOfVotes == votes])
+
+
+def test_ranks_hold_under_filters_joins_and_without_exchange_reuse(spark):
+    df = _scored(spark).drop("roles")
+    expected = {r.titleId: r.rank for r in number_rows(df, ranking_order(), ORDER_NAMES, partitions=6).collect()}
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            ranking = number_rows(df, ranking_order(), ORDER_NAMES, partitions=6)
+            few = {r.titleId: r.rank for r in ranking.where("titleId < 't0050' AND numberOfVotes > 51").collect()}
+            assert few and few.items() <= expected.items()
+            lowest = ranking.agg(F.max("rank")).scalar()
+            assert [r.titleId for r in ranking.where(F.col("rank") == lowest).collect()] == [max(expected, key=expected.get)]
+            both = ranking.select("titleId", "rank").join(ranking.select("titleId", F.col("rank").alias("again")), "titleId")
+            assert both.where("rank <> again").count() == 0 and both.count() == 400
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")

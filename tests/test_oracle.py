@@ -71,7 +71,17 @@ CASES = {
     "join_role_counts": (jobs.join_role_counts, sql.JOIN_ROLE_COUNTS),
     "join_names": (jobs.join_names, sql.JOIN_NAMES),
     "sort_credits": (jobs.sort_credits, sql.SORT_CREDITS),
+    "catalogue_credits": (jobs.catalogue_credits, sql.CATALOGUE_CREDITS),
+    "people_ranking": (jobs.people_ranking, sql.PEOPLE_RANKING),
+    "filmographies": (jobs.filmographies, sql.FILMOGRAPHIES),
+    "frequent_collaborators": (jobs.frequent_collaborators, sql.FREQUENT_COLLABORATORS),
+    "collaboration_distance": (jobs.collaboration_distance, sql.COLLABORATION_DISTANCE),
+    "ranking_history": (jobs.ranking_history, sql.RANKING_HISTORY),
+    "top20_spells": (jobs.top20_spells, sql.TOP20_SPELLS),
+    "genre_decade_report": (jobs.genre_decade_report, sql.GENRE_DECADE_REPORT),
+    "ranking_exclusions": (jobs.ranking_exclusions, sql.RANKING_EXCLUSIONS),
 }
+SUMMED = {"people_ranking", "genre_decade_report"}  # sums of doubles, whose last digits depend on the order of the rows
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
@@ -82,4 +92,4 @@ def test_job_matches_duckdb(spark, data_dir, table_set, name):
     df = job(spark, folder)
     rows = [tuple(r) for r in df.collect()]
     duck_cols, duck = duckdb_rows(folder, statement)
-    assert differences(df.columns, rows, duck_cols, duck) == []
+    assert differences(df.columns, rows, duck_cols, duck, digits=9 if name in SUMMED else None) == []
