@@ -13,13 +13,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.documents import slices
 
 WINDOW = 7  # neighbouring pairs of bytes that decide about a cut
 SMALLEST = 4  # smallest block size; the others are its doubles
+DOUBLINGS = 22  # after so many, every bit of the rolling hash has been used
 LONGEST = 64  # characters of a signature
 COMMON_RUN = 4  # chunks in a row that two signatures must share to be alike at all
 _LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
@@ -28,7 +29,12 @@ _MIX = np.uint32(0x9E3779B1)
 
 
 def fingerprint(text: str) -> str:
-    """``block size:signature:signature at the double block size``."""
+    """``block size:signature:signature at the double block size``.
+
+    The block size is the smallest that gives less than ``LONGEST`` cuts.  A
+    context that repeats through a text may be a cut at every size; then the
+    first cuts count and the rest of the text is one chunk.
+    """
     data = np.frombuffer(text.encode(), np.uint8).astype(np.uint16)
     data[1:] |= data[:-1] << 8
     # Sums over any stretch of the text are differences of this one.
@@ -37,11 +43,10 @@ def fingerprint(text: str) -> str:
     rolling = (sums[WINDOW:] - sums[:-WINDOW]) * _MIX >> np.uint32(8)
     at = np.flatnonzero(rolling & np.uint32(SMALLEST - 1) == 0)
     level, at, doublings = rolling[at] // np.uint32(SMALLEST), at + WINDOW, 0
-    while len(at) >= LONGEST:
+    while len(at) >= LONGEST and doublings < DOUBLINGS:
         keep = level & np.uint32(1) == 0  # a cut at the double block size is one at this size too
-        if keep.all():
-            break  # one context repeats through the text
         at, level, doublings = at[keep], level[keep] >> np.uint32(1), doublings + 1
+    at, level = at[: LONGEST - 1], level[: LONGEST - 1]  # the last character stands for all the rest
     signatures = [_signature(sums, at), _signature(sums, at[level & np.uint32(1) == 0])]
     return ":".join([str(SMALLEST << doublings), *signatures])
 
@@ -96,7 +101,7 @@ def with_next(docs: DataFrame, compute: Callable, schema: str) -> DataFrame:
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("place"), F.coalesce("text", F.lit("")).alias("text"))
     cuts = rows.select(F.percentile_approx("place", [i / ranges for i in range(1, ranges)] or [0.5], 20 * ranges)).first()[0]
     cuts = sorted(set(cuts or []))
-    into = F.size(F.filter(F.lit(cuts) if cuts else F.array(), lambda c: c < F.col("place")))
+    into = _lower(cuts, F.col("place"))
     # One row per range comes to the driver.
     tops = {r["into"]: r["top"] for r in rows.groupBy(into.alias("into")).agg(F.max("place").alias("top")).collect()}
     order = sorted(tops)
@@ -126,6 +131,16 @@ def with_next(docs: DataFrame, compute: Callable, schema: str) -> DataFrame:
     )
 
 
+def _lower(cuts: list[int], value: Column) -> Column:
+    """How many of the sorted ``cuts`` are lower than ``value``, by binary search."""
+    if not cuts:
+        return F.lit(0)
+    steps = [1 << i for i in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(
+        F.lit(steps), F.lit(0), lambda found, step: F.when(F.get(F.lit(cuts), found + step - 1) < value, found + step).otherwise(found)
+    )
+
+
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Each document's fingerprint, and its likeness to a half-edited text and to the next document.
 

@@ -10,6 +10,7 @@ lengths that sum up to what remains.  Seeded hashes pick the documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,8 +18,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.numbering import number_rows
+from reelrank.workspace import stored
+
 SLOTS = 1024  # parts of a (source, length) group, so that a huge group isn't ranked as a whole
-EXACT_WORDS = 1 << 16  # the rest of a target that the knapsack programme fits exactly
+EXACT_WORDS = 1 << 16  # the least rest of a target that the knapsack programme fits
+LONGEST_LEFT = 16  # that rest holds so many of the longest documents, so there are many ways to fit it
+LARGEST_TABLE = 1 << 24  # sums that the programme holds at a time
 
 
 def word_count(column: str = "text") -> Column:
@@ -39,6 +45,8 @@ def mix_sources(
 
     A NULL or empty text has no words; it is in the mix as often as its whole
     source repeats.  Rows that repeat a ``doc_id`` are picked on their own.
+    A source of few very long documents gets as near its target from below as
+    whole documents allow.  An empty table gives an empty result.
     """
     sized = docs.select(
         F.col("doc_id").cast("long"),
@@ -47,26 +55,26 @@ def mix_sources(
         F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SLOTS)).alias("slot"),
     )
     # How many documents there are in each slot; all later planning works on these counts.
-    counts = sized.groupBy("source", "size", "slot").agg(F.count("size").alias("n"))
+    counts = stored(sized.groupBy("source", "size", "slot").agg(F.count("size").alias("n")), "lengths")
     lengths = counts.groupBy("source", "size").agg(F.sum("n").alias("n"))
     targets = source_targets(lengths, weights, share, most)
     picked = (
-        lengths.join(F.broadcast(targets), lengths["source"].eqNullSafe(targets["name"]))
+        lengths.join(targets, lengths["source"].eqNullSafe(targets["name"]))
         .groupBy("name")
-        .applyInPandas(_fit_budget, "name string, size long, repeats int, more long")
+        .applyInPandas(_fit_budget, "name string, size long, source_size long, target double, repeats int, more long")
     )
     before = Window.partitionBy("source", "size").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     slots = counts.withColumn("earlier", F.coalesce(F.sum("n").over(before), F.lit(0)))
     slots = slots.withColumnsRenamed({"source": "s", "size": "l", "slot": "k"})
     plan = slots.join(picked, F.col("s").eqNullSafe(F.col("name")) & (F.col("l") == picked["size"])).select(
-        "s", "l", "k", "repeats", (F.col("more") - F.col("earlier")).alias("more")
+        "s", "l", "k", "source_size", "target", "repeats", (F.col("more") - F.col("earlier")).alias("more")
     )
     rank = F.row_number().over(Window.partitionBy("source", "size", "slot").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = sized.withColumn("rank", rank).join(
         plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("l")) & (F.col("slot") == F.col("k"))
     )
     copies = F.col("repeats") + F.when(F.col("rank") <= F.col("more"), 1).otherwise(0)
-    return chosen.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("name"))).select(
+    return chosen.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies")
     )
 
@@ -74,28 +82,36 @@ def mix_sources(
 def source_targets(lengths: DataFrame, weights: Sequence[float], share: float, most: int) -> DataFrame:
     """``(name, source_size, target)``: the words each source is to give, from a row per source.
 
-    A source is full when its part by weight passes ``most`` times its words.
-    Sources fill up in the order of words to weight, so one ordered pass over
-    the sources finds how much each of the others gets for its weight.
+    A source is full when its part by weight passes ``most`` times its words;
+    what it can't give goes to the others by weight.
     """
     sources = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights) + 1).cast("int"))
+    placed = number_rows(sources, [F.col("source").asc_nulls_last()], ["source"], name="place")
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), ((F.col("place") - 1) % len(weights) + 1).cast("int"))
     limit = F.col("source_size") * float(most)
-    fullest = Window.orderBy(limit / F.col("weight"), F.col("source").asc_nulls_last())
-    everything = Window.partitionBy()
-    here = (
-        sources.withColumn("weight", weight)
-        .withColumn("given", F.coalesce(F.sum(limit).over(fullest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
-        .withColumn("open", F.sum("weight").over(fullest.rowsBetween(0, Window.unboundedFollowing)))
-        .withColumn("total", F.sum("source_size").over(everything) * share)
-        .withColumn("rate", (F.col("total") - F.col("given")) / F.col("open"))
-    )
-    # The first source that isn't full tells the rate for all that follow it.
-    fits = F.col("rate") * F.col("weight") <= limit
-    rate = F.min(F.when(fits, F.struct(limit / F.col("weight"), "rate"))).over(everything)["rate"]
-    target = F.least(limit, F.coalesce(rate * F.col("weight"), limit))
-    return here.select(F.col("source").alias("name"), "source_size", target.alias("target"))
+    rows = placed.select(F.col("source").alias("name"), "source_size", weight.alias("weight"), limit.alias("limit"))
+    rows = stored(rows, "sources")
+    target = F.least("limit", F.col("weight") * _words_by_weight(rows, share))
+    return rows.select("name", "source_size", target.alias("target"))
+
+
+def _words_by_weight(sources: DataFrame, share: float) -> float:
+    """How many words a source that isn't full gives for a weight of one.
+
+    Each round finds the sources that the last round's rate fills and shares
+    what they leave among the others, until no more fill up.
+    """
+    rate, filled = 0.0, -1
+    while True:
+        full = F.col("limit") <= F.col("weight") * rate
+        total, given, left, n = sources.agg(
+            F.sum("source_size") * share, F.sum(F.when(full, F.col("limit"))), F.sum(F.when(~full, F.col("weight"))), F.count_if(full)
+        ).first()
+        if not left:
+            return math.inf
+        if n == filled:
+            return rate
+        rate, filled = (total - (given or 0.0)) / left, n
 
 
 def _fit_budget(lengths: pd.DataFrame) -> pd.DataFrame:
@@ -104,7 +120,7 @@ def _fit_budget(lengths: pd.DataFrame) -> pd.DataFrame:
     words, target = int(lengths["source_size"].iloc[0]), round(lengths["target"].iloc[0])
     repeats, rest = divmod(target, words) if words else (0, 0)
     more = fit_words(size, n, rest)
-    return lengths[["name", "size"]].assign(repeats=repeats, more=more)
+    return lengths[["name", "size", "source_size", "target"]].assign(repeats=repeats, more=more)
 
 
 def fit_words(size: np.ndarray, n: np.ndarray, budget: int) -> np.ndarray:
@@ -126,18 +142,27 @@ def _fit_sorted(size: np.ndarray, n: np.ndarray, budget: int) -> np.ndarray:
     taken = np.zeros(len(size), np.int64)
     if budget <= 0 or not total:
         return taken
-    # An even part of every length, leaving a rest for the knapsack to fit.
-    even = max(0, budget - EXACT_WORDS // 2) / total
+    # An even part of every length, leaving a rest of many documents for the knapsack to fit.
+    exact = max(EXACT_WORDS, LONGEST_LEFT * int(size[-1]))
+    even = max(0, budget - exact) / total
     taken = np.minimum(n, np.floor(n * even).astype(np.int64))
     rest = budget - int((size * taken).sum())
     for i in np.argsort(-size, kind="stable"):  # rounding down may have left many words
-        if rest <= EXACT_WORDS // 2:
+        if rest <= 2 * exact:
             break
         if size[i]:
-            extra = min(int(n[i] - taken[i]), (rest - EXACT_WORDS // 4) // int(size[i]))
+            extra = min(int(n[i] - taken[i]), (rest - exact) // int(size[i]))
             taken[i] += max(0, extra)
             rest -= max(0, extra) * int(size[i])
-    return taken + _knapsack(size, n - taken, rest)
+    while rest:
+        # Very long documents are fitted in larger units first, rounded up, and then what that leaves.
+        unit = -(-rest // LARGEST_TABLE)
+        more = _knapsack(-(-size // unit), n - taken, rest // unit)
+        taken += more
+        rest -= int((size * more).sum())
+        if unit == 1 or not more.any():
+            break
+    return taken
 
 
 def _knapsack(size: np.ndarray, free: np.ndarray, budget: int) -> np.ndarray:
@@ -147,19 +172,25 @@ def _knapsack(size: np.ndarray, free: np.ndarray, budget: int) -> np.ndarray:
     the part that reached it first, from which the choice is read back.
     """
     reached, everything = 1, (1 << (budget + 1)) - 1
-    steps: list[tuple[int, int, int]] = []  # length, its copies, the sums reached before
+    parts: list[tuple[int, int]] = []  # lengths and how many copies of them
+    first = np.zeros(budget + 1, np.int32)  # the part that reached each sum
     for i in np.flatnonzero((size > 0) & (size <= budget) & (free > 0)):
         left, part = min(int(free[i]), budget // int(size[i])), 1
         while left and not reached >> budget & 1:
             part = min(part, left)  # parts of 1, 2, 4 ... copies give every count
-            steps.append((int(i), part, reached))
-            reached |= (reached << part * int(size[i])) & everything
+            new = (reached << part * int(size[i])) & everything
+            new ^= new & reached
+            if new:
+                bits = np.frombuffer(new.to_bytes(budget // 8 + 1, "little"), np.uint8)
+                first[np.flatnonzero(np.unpackbits(bits, bitorder="little"))] = len(parts)
+                parts.append((int(i), part))
+                reached |= new
             left, part = left - part, 2 * part
         if reached >> budget & 1:
             break
     taken, at = np.zeros(len(size), np.int64), reached.bit_length() - 1
-    for i, part, before in reversed(steps):
-        if not before >> at & 1:
-            taken[i] += part
-            at -= part * int(size[i])
+    while at:
+        i, part = parts[first[at]]
+        taken[i] += part
+        at -= part * int(size[i])
     return taken

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -11,6 +12,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from reelrank.llm import mixing
 from reelrank.llm.bpe import PrefixCounts, Vocabulary
 from reelrank.llm.mixing import fit_words, mix_sources
 from reelrank.llm.packing import best_fit, pack_documents
@@ -109,6 +111,28 @@ def test_budget_is_met_by_whole_documents():
         assert 0 <= budget - (size * taken).sum() <= size.max()
 
 
+def test_budget_is_fitted_as_well_as_all_choices_allow():
+    assert (fit_words(np.array([33_000, 34_000, 35_000]), np.array([3, 3, 3]), 102_000) @ [33_000, 34_000, 35_000]) == 102_000
+    pick = np.random.default_rng(9)
+    for longest in (50, 60_000, 700_000):
+        for _ in range(40):
+            size = pick.choice(longest, 5, replace=False) + longest // 3
+            n = pick.integers(1, 4, 5)
+            budget = int(pick.integers(0, (size * n).sum() + 1))
+            sums = (np.array(list(itertools.product(*(range(k + 1) for k in n)))) * size).sum(1)
+            taken = fit_words(size, n, budget)
+            assert (0 <= taken).all() and (taken <= n).all()
+            assert (size * taken).sum() == sums[sums <= budget].max()
+
+
+def test_documents_longer_than_the_table_of_sums(monkeypatch):
+    monkeypatch.setattr(mixing, "LARGEST_TABLE", 1000)
+    size, n = np.array([3, 40, 50_000, 61_000, 70_000]), np.array([20, 9, 4, 4, 4])
+    for budget in (181_000, 200_000, 333_333):
+        taken = fit_words(size, n, budget)
+        assert (taken <= n).all() and 0 <= budget - size @ taken < 12_000
+
+
 def test_the_order_of_lengths_makes_no_difference():
     pick = np.random.default_rng(4)
     for budget in (500, 3000, 90_000):
