@@ -20,6 +20,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _WHITE = regex.compile(r"\s+").fullmatch
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= )")
 REMEMBERED = 300_000  # words that one Python process keeps
+LONGEST_REMEMBERED = 32  # characters of a word that is kept, as longer ones seldom return
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -176,12 +177,14 @@ class PrefixCounts:
 
 
 class _Filled(dict):
-    """A dictionary that computes and keeps what it is first asked for."""
+    """A dictionary that computes what it is first asked for, and keeps it if the key is short."""
 
     def __init__(self, value_of):
         super().__init__()
         self._value_of = value_of
 
     def __missing__(self, key):
-        found = self[key] = self._value_of(key)
+        found = self._value_of(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            self[key] = found
         return found

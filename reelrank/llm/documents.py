@@ -1,15 +1,13 @@
-"""Reading documents, drawing training samples, and storing steps of a job."""
+"""Folds, training samples, and texts in slices of bounded size."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.workspace import new_folder
-
 SLICE = 512  # documents that a Python step holds as strings at a time
 
 
@@ -18,18 +16,6 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the session's shared checkpoint folder and read back.
-
-    Later steps read the files instead of computing ``df`` again, also after
-    an executor is lost.
-    """
-    spark: SparkSession = df.sparkSession
-    path = new_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE) -> Iterator[pa.RecordBatch]:
     """The batches cut to at most ``rows`` rows, to bound the memory of one step."""
     for batch in batches:

@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.documents import training_sample
+from reelrank.llm.documents import slices, training_sample
 
 RUN = 3  # letters bound together; the gap between words counts as one
 WIDTH = 512  # numbers in a vector
@@ -119,22 +120,21 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``und`` with score 0, and so is every text if no language was learned.
     """
 
-    def predict(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiles = Profiles()
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.iloc[start : start + 256]
-                found = profiles.of(part["text"])
-                norms = np.linalg.norm(found, axis=1)
-                names, scores = np.full(len(part), UNDETERMINED, object), np.zeros(len(part))
-                if model.languages:
-                    cosines = found @ model.prototypes.T / np.maximum(norms, 1e-9)[:, None]
-                    weights = np.exp(20 * (cosines - cosines.max(1, keepdims=True)))
-                    known = norms > 0
-                    names[known] = np.array(model.languages, object)[cosines.argmax(1)][known]
-                    scores[known] = (1 / weights.sum(1))[known]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "lang_pred": names, "score": scores})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        for batch in slices(batches, 256):
+            found = profiles.of(batch.column("text").to_pandas())
+            norms = np.linalg.norm(found, axis=1)
+            names, scores = np.full(len(found), UNDETERMINED, object), np.zeros(len(found))
+            if model.languages:
+                cosines = found @ model.prototypes.T / np.maximum(norms, 1e-9)[:, None]
+                weights = np.exp(20 * (cosines - cosines.max(1, keepdims=True)))
+                known = norms > 0
+                names[known] = np.array(model.languages, object)[cosines.argmax(1)][known]
+                scores[known] = (1 / weights.sum(1))[known]
+            columns = [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         predict, "doc_id long, lang_pred string, score double"
     )

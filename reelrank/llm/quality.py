@@ -16,10 +16,11 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.documents import training_sample
+from reelrank.llm.documents import slices, training_sample
 
 MEASURES = (
     "words", "characters", "word_length", "upper", "digits", "punctuation", "symbols", "lines",
@@ -176,12 +177,13 @@ def _quadrants(slope: np.ndarray, weight: np.ndarray) -> np.ndarray:
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``(doc_id, score)`` for every document, from the measures of its whole text.
 
-    NULL texts count as empty.  Repeated rows each give a row.
+    NULL texts count as empty.  Repeated rows each give a row; an empty table
+    gives an empty result.
     """
 
-    def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = np.array([measures(t) for t in batch["text"]]).reshape(-1, len(MEASURES))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.score(values)})
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            values = np.array([measures(text.as_py()) for text in batch.column("text")]).reshape(-1, len(MEASURES))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(values))], ["doc_id", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(score, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")

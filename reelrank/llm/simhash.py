@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import components
-from reelrank.llm.documents import slices, stored
+from reelrank.llm.documents import slices
+from reelrank.workspace import stored
 
 SEED = 42
+SCANNED = 2000  # fingerprints of a bucket that are held against each other
 FREE_BLOCKS = 3  # blocks beyond the distance: two close fingerprints agree on this many
 
 
@@ -90,7 +92,7 @@ def close_pairs(nodes: DataFrame, distance: int) -> DataFrame:
     def link(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _whole_buckets(batches):
             bits, first = group["bits"].to_numpy().view(np.uint64), group["first"].to_numpy()
-            pairs = list(_tree(bits, distance))
+            pairs = list(_links(bits, np.arange(len(bits)), distance))
             if pairs:
                 a, b = np.array(pairs).T
                 yield pd.DataFrame({"a": first[a], "b": first[b]})
@@ -105,17 +107,43 @@ def close_pairs(nodes: DataFrame, distance: int) -> DataFrame:
 
 def _whole_buckets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The rows of each bucket with two or more fingerprints; batches are sorted by bucket."""
-    rest = None
+    parts: list[pd.DataFrame] = []  # of the bucket that the last batch ended in
+    last = None
     for batch in batches:
-        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        new = (rows["shared"].diff().ne(0) | rows["blocks"].diff().ne(0)).to_numpy()
-        starts = np.flatnonzero(new)
-        for a, b in zip(starts, starts[1:]):
-            if b - a > 1:
-                yield rows.iloc[a:b]
-        rest = rows.iloc[starts[-1] :] if len(starts) else rows
-    if rest is not None and len(rest) > 1:
-        yield rest
+        keys = batch[["blocks", "shared"]].to_numpy()
+        starts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+        for a, b in zip([0, *starts], [*starts, len(batch)]):
+            if b > a and tuple(keys[a]) != last:
+                yield from _several(parts)
+                parts, last = [], tuple(keys[a])
+            parts.append(batch.iloc[a:b])
+    yield from _several(parts)
+
+
+def _several(parts: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    if sum(map(len, parts)) > 1:
+        yield pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+
+
+def _links(bits: np.ndarray, places: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
+    """Pairs of ``places`` that connect all of their fingerprints at most ``distance`` apart.
+
+    A large bucket is cut once more by blocks of the bits in which its
+    fingerprints differ.  Close ones agree on one of these blocks at least, so
+    no more than ``SCANNED`` are held against each other, unless they are all close.
+    """
+    own = bits[places]
+    different = int(np.bitwise_or.reduce(own ^ own[0]))
+    positions = [1 << b for b in range(64) if different >> b & 1]
+    if len(places) <= SCANNED or len(positions) <= distance:
+        yield from ((places[a], places[b]) for a, b in _tree(own, distance))
+        return
+    for part in range(distance + 1):
+        shared = own & np.uint64(sum(positions[part :: distance + 1]))
+        order = np.argsort(shared, kind="stable")
+        for group in np.split(order, np.flatnonzero(np.diff(shared[order])) + 1):
+            if len(group) > 1:
+                yield from _links(bits, places[group], distance)
 
 
 def _tree(bits: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:

@@ -1,8 +1,7 @@
 """Toxicity by weak supervision.
 
 Many weak voters look at each training document: stems that are frequent in
-documents marked toxic, a short list of plain insults, and patterns of
-shouting.  A generative model estimates from their votes how accurate each
+documents marked toxic, and patterns of shouting.  A generative model estimates from their votes how accurate each
 voter is and which voters repeat each other, and gives each document the
 probability of being toxic.  A linear classifier on word stems is trained on
 those probabilities and scores every document.
@@ -16,15 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.documents import training_sample
+from reelrank.llm.documents import slices, training_sample
 
-# Plain insults that vote "toxic" in any corpus.
-INSULTS = (
-    "clown disgusting dumb filthy idiot imbecile loser moron pathetic scum stupid trash ugly worthless"
-).split()
 # Patterns that may go with abuse; the label model finds out whether they do.
 PATTERNS = {
     "shouting": re.compile(r"(?:\b[A-Z]{3,}\b\W+){4}"),
@@ -34,6 +30,7 @@ PATTERNS = {
 MISSED, FALSELY_MARKED = 0.05, 0.01  # annotators' error rates
 CANDIDATES = 1500  # stems considered for the lexicon
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 12)  # letters of a word's beginning; 12 stands for most whole words
+RIDGE = 0.01  # how strongly the classifier's weights are held back
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -62,10 +59,10 @@ def fit_toxicity(
 
     ``sample`` bounds the work on the driver and ``stems`` the number of
     lexicon voters and of features; neither depends on the size of the
-    corpus.  Without any label the insults alone decide.
+    corpus.  Without any label nothing counts as toxic.
     """
     rows = training_sample(docs, labels, "toxic", allowed, sample).withColumn("label", F.col("label").cast("int"))
-    lexicon = [*INSULTS, *(s for s in _telling_stems(rows, CANDIDATES) if s not in INSULTS)]
+    lexicon = _telling_stems(rows, CANDIDATES)
 
     def votes(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place = {s: i for i, s in enumerate(lexicon)}
@@ -81,7 +78,7 @@ def fit_toxicity(
 
     got = rows.mapInPandas(votes, "label int, stems array<int>, patterns array<int>").toPandas()
     if got.empty:
-        return ToxicityModel(dict.fromkeys(INSULTS, 6.0), -3.0)
+        return ToxicityModel({}, -3.0)
     lexical = _indicator(got["stems"], len(lexicon))
     chosen = _covering(lexical, got["label"].to_numpy(bool), stems)
     lexical, lexicon = lexical[:, chosen], [lexicon[i] for i in chosen]
@@ -95,14 +92,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)`` for every document, from its whole text.
 
     NULL and empty texts get the score of a text without telling stems, which
-    is low.  Repeated rows each give a row.
+    is low.  Repeated rows each give a row; an empty table gives an empty result.
     """
 
-    def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [model.score(t) for t in batch["text"]]})
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            scores = pa.array([model.score(text.as_py()) for text in batch.column("text")], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(score, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
 def _telling_stems(rows: DataFrame, limit: int) -> list[str]:
@@ -127,16 +125,16 @@ def _telling_stems(rows: DataFrame, limit: int) -> list[str]:
 
 
 def _covering(present: np.ndarray, toxic: np.ndarray, limit: int) -> list[int]:
-    """The insults, and up to ``limit`` stems that together reach as many toxic documents as they can.
+    """Up to ``limit`` stems that together reach as many toxic documents as they can.
 
     A stem counts most for documents that no chosen stem is in yet, so words
     that only the copies of one document share don't crowd out the others.
     """
-    chosen = list(range(len(INSULTS)))
+    chosen: list[int] = []
     clean = present[~toxic].sum(0)
     hits = present[toxic].astype(float)
-    reached = hits[:, chosen].sum(1)
-    for _ in range(limit):
+    reached = np.zeros(len(hits))
+    for _ in range(min(limit, present.shape[1])):
         gain = (0.3**reached) @ hits - clean
         gain[chosen] = 0
         best = int(gain.argmax())
@@ -179,7 +177,7 @@ def label_model(votes: np.ndarray, marked: np.ndarray, rounds: int = 20) -> np.n
     return p
 
 
-def _logistic(x: np.ndarray, target: np.ndarray, ridge: float = 0.05) -> tuple[float, np.ndarray]:
+def _logistic(x: np.ndarray, target: np.ndarray, ridge: float = RIDGE) -> tuple[float, np.ndarray]:
     """Bias and weights of a ridge-penalised logistic regression on soft labels, by Newton's method."""
     x = np.hstack([np.ones((len(x), 1)), x])
     penalty = np.full(x.shape[1], ridge)

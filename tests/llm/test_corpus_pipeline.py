@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from reelrank.workspace import stored
 
 
 def test_rows_with_null_and_repeated_ids(spark, tmp_path):
@@ -18,13 +19,13 @@ def test_rows_with_null_and_repeated_ids(spark, tmp_path):
     )
     odd = [(None, clean[20], "a"), (None, clean[21], "a"), (7000, clean[22], "a"), (7000, clean[23], "a")]
     odd += [(None, toxic[0] + " x", "a"), (7000, toxic[1] + " x", "a"), (None, clean[20], "a"), (7000, clean[21], "a")]
-    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, source string")
-    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).localCheckpoint()
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, source string").selectExpr("*", "'x' AS row_key")
+    kept = stored(corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)), "kept")
     texts = Counter(r.text for r in kept.collect())
     assert texts == Counter(clean[:24]) + Counter(clean[20:22])
-    kept = corpus_pipeline.drop_exact_copies(spark, kept, "").localCheckpoint()
+    kept = stored(corpus_pipeline.drop_exact_copies(spark, kept, ""), "kept")
     assert Counter(r.text for r in kept.collect()) == Counter(clean[:24])
-    kept = corpus_pipeline.drop_near_copies(spark, kept, "").localCheckpoint()
+    kept = stored(corpus_pipeline.drop_near_copies(spark, kept, ""), "kept")
     assert Counter(r.text for r in kept.collect()) == Counter(clean[:24])
     mixed = Counter(r.text for r in corpus_pipeline.mix(spark, kept, "").collect())
     assert set(mixed) == set(clean[:24]) and sum(mixed.values()) == 36  # one and a half times the words

@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import xxhash
 
 from reelrank.llm import exact_dedup, simhash
@@ -78,6 +80,45 @@ def test_near_duplicates(spark):
     assert got == {(i, f"{prints[i]:016x}", group[i]) for i in prints}
 
 
+def test_large_buckets_lose_no_link(monkeypatch):
+    monkeypatch.setattr(simhash, "SCANNED", 5)
+    pick = np.random.default_rng(2)
+    for varying, distance in ((8, 2), (20, 2), (26, 1), (3, 3)):
+        at = pick.choice(64, varying, replace=False)
+        bits = np.unique((pick.integers(0, 2, (300, varying)) << at).sum(1).astype(np.uint64))
+        found = components_of(len(bits), simhash._links(bits, np.arange(len(bits)), distance))
+        close = [(a, b) for a in range(len(bits)) for b in range(a) if int(bits[a] ^ bits[b]).bit_count() <= distance]
+        assert found == components_of(len(bits), close)
+
+
+def components_of(n, pairs):
+    """Each node's smallest reachable node."""
+    low = list(range(n))
+
+    def root(i):
+        while low[i] != i:
+            i = low[i]
+        return i
+
+    for a, b in pairs:
+        a, b = sorted((root(a), root(b)))
+        low[b] = a
+    return [root(i) for i in range(n)]
+
+
+def test_buckets_that_span_batches():
+    rows = pd.DataFrame({"blocks": [0, 0, 0, 1, 1, 2, 3, 3], "shared": [5, 5, 6, 6, 6, 6, 6, 6], "bits": range(8), "first": range(8)})
+    for size in (1, 2, 3, 8):
+        batches = [rows.iloc[i : i + size] for i in range(0, 8, size)]
+        assert [b["first"].tolist() for b in simhash._whole_buckets(batches)] == [[0, 1], [3, 4], [6, 7]]
+
+
+def test_a_node_with_most_links(spark):
+    links = [(5, i) for i in range(10, 4000)] + [(i, i + 4000) for i in range(10, 500)]
+    got = components(spark.createDataFrame(links, "a long, b long"))
+    assert got.where("component <> 5").count() == 0 and got.select("node").distinct().count() == got.count() >= 4480
+
+
 def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (100, 102), (7, 7), (300, 200)]
     got = {tuple(r) for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
