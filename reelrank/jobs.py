@@ -254,7 +254,7 @@ def join_crew(spark: SparkSession, folder: str) -> DataFrame:
 def join_role_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The three per-role counts merged by full outer joins, zero-filled and totalled."""
     t = _tables(spark, folder)
-    ranked = ranked_rows(t)
+    ranked = stored(ranked_rows(t).select("titleId"), "ranked-titles")
     return cr.merge_counts(
         *[cr.role_credits(ranked, t.crew, t.principals, role) for role in cr.ROLES]
     )

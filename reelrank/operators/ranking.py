@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.numbering import first_rows, number_rows
 from reelrank.operators.skew import join_split_hot, join_unique_side
+from reelrank.workspace import stored
 
 MOVIE = "movie"  # the titleType value that makes a title a movie
 MIN_VOTES = 50  # the least number of votes a ranked title needs
@@ -172,6 +173,7 @@ def ranking_per_title_type(
         "titleType", "titleId", "primaryTitle"
     )
     rated = typed.join(ratings.select("titleId", "averageRating", "numberOfVotes"), "titleId")
+    rated = stored(rated, "typed-ratings")  # the means, the large types and the scores all read it
     votes = F.col("numberOfVotes")
     means = rated.groupBy("titleType").agg(
         F.try_divide(F.sum(votes).cast("double"), F.count(votes).cast("double")).alias("__mean")

@@ -8,7 +8,6 @@ stored tables.  Spark errors (a missing path among them) propagate.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +96,16 @@ def store_reports(tables: Tables, root: str, *, top_n: int | None = None, min_vo
     return stored_ranking(tables.titles.sparkSession, root)
 
 
+# The columns of each table that the reports read.
+READ = {
+    "titles": ("titleId", "titleType", "primaryTitle"),
+    "ratings": ("titleId", "averageRating", "numberOfVotes"),
+    "crew": ("titleId", "directorIds", "writerIds"),
+    "principals": ("titleId", "principalId"),
+    "people": ("personId", "primaryName"),
+}
+
+
 def run_job(
     spark: SparkSession,
     paths: TablePaths,
@@ -108,10 +117,11 @@ def run_job(
 ) -> Reports:
     """Read the five dump files, build both reports and pass them to ``sink``.
 
-    Every text file is parsed once, into columns that both reports read.
+    Every text file is parsed once, and only the columns that the reports read
+    are typed and stored.
     """
     parsed = load_tables(spark, paths, raw_dump=raw_dump)
-    tables = Tables(**{f.name: stored(getattr(parsed, f.name), f.name) for f in fields(parsed)})
+    tables = Tables(**{name: stored(getattr(parsed, name).select(*columns), name) for name, columns in READ.items()})
     reports = build_reports(tables, top_n=top_n, min_votes=min_votes, keep=stored)
     sink(reports)
     return reports

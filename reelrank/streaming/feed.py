@@ -17,7 +17,9 @@ that runs twice (written, then stopped before its commit) changes nothing.
   bounded however long the stream runs.
 * ``start_top_movies`` does the same and, after each batch, publishes the
   top movies of the ratings merged with the changelog as a new committed
-  run of a stored table (see ``reelrank.plans.store``).
+  run of a stored table (see ``reelrank.plans.store``).  Titles and ratings
+  are joined once, when the stream first starts; each batch only puts the
+  feed's titles in place of their earlier rows.
 * ``start_daily_counts`` counts snapshots per title and UTC day with a
   watermark: a day is emitted once the watermark passes its end, and a row
   is dropped when it is older than the watermark that was in force before
@@ -37,11 +39,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank import schemas
 from reelrank.operators.feed import LATEST_COLUMNS, merge_latest, newest_snapshots, utc_day
-from reelrank.operators.ranking import MIN_VOTES, movie_ranking
+from reelrank.operators.ranking import MIN_VOTES, movie_ranking, rank_titles, rated_titles
 from reelrank.plans import store
+from reelrank.workspace import stored
 
 CHANGELOG = "latest_changelog"
 SNAPSHOT = "latest_snapshot"
+RATED = "rated_movies"
 TOP = "top_movies"
 BATCH = "batch_id"
 COVERED = "up_to_batch"
@@ -123,6 +127,19 @@ def top_movies(
     return movie_ranking(titles, merge_latest(ratings, latest), top_n=top_n, min_votes=min_votes)
 
 
+def _rated_once(titles: DataFrame, ratings: DataFrame, root: str) -> DataFrame:
+    """The rated movies before the feed, joined and stored on the stream's first start."""
+    spark = titles.sparkSession
+    rated = rated_titles(titles, ratings)
+    try:
+        return store.read_table(spark, root, RATED, rated.schema)
+    except AnalysisException:  # the first start
+        run = store.new_run_id()
+        store.write_run(rated, root, RATED, run)
+        store.commit(spark, root, run, [RATED])
+        return store.read_table(spark, root, RATED, rated.schema)
+
+
 def published_top_movies(spark: SparkSession, root: str) -> DataFrame:
     """The most recently published top movies."""
     return store.read_table(spark, root, TOP, schemas.RANKING)
@@ -140,12 +157,19 @@ def start_top_movies(
     available_now: bool = True,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Publish the top movies after every batch of the feed."""
+    """Publish the top movies after every batch of the feed.
+
+    A stream that is started again goes on with the ratings of its first start.
+    """
+    before = _rated_once(titles, ratings, root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         _append_newest(batch, batch_id, root, compact_every)
         spark = batch.sparkSession
-        top = top_movies(titles, ratings, latest_ratings(spark, root), top_n=top_n, min_votes=min_votes)
+        latest = stored(latest_ratings(spark, root), "latest-ratings")
+        unchanged = before.join(latest, "titleId", "left_anti")
+        rated = stored(unchanged.unionByName(rated_titles(titles, latest)), "rated-movies")
+        top = rank_titles(rated, top_n=top_n, min_votes=min_votes)
         run = store.new_run_id()
         store.write_run(top, root, TOP, run)
         store.commit(spark, root, run, [TOP])
