@@ -110,13 +110,20 @@ def _whole_buckets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     parts: list[pd.DataFrame] = []  # of the bucket that the last batch ended in
     last = None
     for batch in batches:
+        if not len(batch):
+            continue
         keys = batch[["blocks", "shared"]].to_numpy()
-        starts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
-        for a, b in zip([0, *starts], [*starts, len(batch)]):
-            if b > a and tuple(keys[a]) != last:
-                yield from _several(parts)
-                parts, last = [], tuple(keys[a])
-            parts.append(batch.iloc[a:b])
+        bounds = np.array([0, *np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1, len(batch)])
+        if tuple(keys[0]) != last:
+            yield from _several(parts)
+            parts = []
+        parts.append(batch.iloc[: bounds[1]])
+        if len(bounds) > 2:
+            yield from _several(parts)
+            inner = np.flatnonzero(np.diff(bounds[1:-1]) > 1) + 1
+            yield from (batch.iloc[bounds[k] : bounds[k + 1]] for k in inner)
+            parts = [batch.iloc[bounds[-2] :]]
+        last = tuple(keys[-1])
     yield from _several(parts)
 
 
