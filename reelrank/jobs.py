@@ -414,6 +414,11 @@ def vote_growth(spark: SparkSession, folder: str) -> DataFrame:
     return feed.vote_growth(_updates(spark, folder))
 
 
+def rating_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each rating of a title stood."""
+    return feed.rating_periods(_updates(spark, folder))
+
+
 # -- raw dump lines --------------------------------------------------------
 
 

@@ -652,3 +652,16 @@ WHERE NOT EXISTS (
   SELECT 1 FROM titles m JOIN ratings r ON m.titleId = r.titleId
   WHERE m.titleId = t.titleId AND m.titleType = 'movie' AND r.numberOfVotes >= 50)
 """
+
+RATING_PERIODS = """
+WITH one AS (
+  SELECT * FROM rating_updates
+  QUALIFY row_number() OVER (PARTITION BY titleId, snapshot_at ORDER BY received_at DESC, update_id DESC) = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR averageRating IS DISTINCT FROM lag(averageRating) OVER w
+            OR numberOfVotes IS DISTINCT FROM lag(numberOfVotes) OVER w AS starts
+  FROM one WINDOW w AS (PARTITION BY titleId ORDER BY snapshot_at))
+SELECT titleId, averageRating, numberOfVotes, snapshot_at AS valid_from,
+       lead(snapshot_at) OVER (PARTITION BY titleId ORDER BY snapshot_at) AS valid_to
+FROM marked WHERE starts
+"""

@@ -9,7 +9,7 @@ snapshots is reduced in every map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LATEST_COLUMNS = ("titleId", "averageRating", "numberOfVotes", "snapshot_at", "update_id")
@@ -115,3 +115,20 @@ def vote_growth(updates: DataFrame) -> DataFrame:
         (F.col("last.v") - F.col("first.v")).alias("gained"),
         "snapshots",
     )
+
+
+def rating_periods(updates: DataFrame) -> DataFrame:
+    """``(titleId, averageRating, numberOfVotes, valid_from, valid_to)``: from when to when each rating stood.
+
+    Of several rows for one snapshot time the last received counts.  Neighbouring
+    snapshots with the same values are one period; the last period of a title
+    has no end.
+    """
+    newest = F.max(F.struct("received_at", "update_id", "averageRating", "numberOfVotes")).alias("s")
+    rows = updates.groupBy("titleId", "snapshot_at").agg(newest)
+    value = F.struct("s.averageRating", "s.numberOfVotes")
+    in_time = Window.partitionBy("titleId").orderBy("snapshot_at")
+    rows = rows.select("titleId", "snapshot_at", value.alias("value"), F.lag(value).over(in_time).alias("before"))
+    starts = rows.where(F.col("before").isNull() | ~F.col("value").eqNullSafe(F.col("before")))
+    until = F.lead("snapshot_at").over(in_time).alias("valid_to")
+    return starts.select("titleId", "value.*", F.col("snapshot_at").alias("valid_from"), until)

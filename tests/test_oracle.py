@@ -78,6 +78,7 @@ CASES = {
     "collaboration_distance": (jobs.collaboration_distance, sql.COLLABORATION_DISTANCE),
     "ranking_history": (jobs.ranking_history, sql.RANKING_HISTORY),
     "top20_spells": (jobs.top20_spells, sql.TOP20_SPELLS),
+    "rating_periods": (jobs.rating_periods, sql.RATING_PERIODS),
     "genre_decade_report": (jobs.genre_decade_report, sql.GENRE_DECADE_REPORT),
     "ranking_exclusions": (jobs.ranking_exclusions, sql.RANKING_EXCLUSIONS),
 }
