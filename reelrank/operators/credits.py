@@ -26,6 +26,7 @@ from pyspark.sql.types import ArrayType
 from reelrank.functions.idlist import id_list
 from reelrank.operators.numbering import expand_copies
 from reelrank.operators.skew import join_unique_side
+from reelrank.operators.unions import union_by_key
 from reelrank.workspace import stored
 
 ROLES = ("director", "writer", "principal")
@@ -84,7 +85,7 @@ def catalogue_credits(crew: DataFrame, principals: DataFrame) -> DataFrame:
         count_listed(crew, "writerIds", "written"),
         count_people(principals.select(F.col("principalId").alias("personId")).where("personId IS NOT NULL"), "billed"),
     ]
-    rows = counts[0].unionByName(counts[1], allowMissingColumns=True).unionByName(counts[2], allowMissingColumns=True)
+    rows = union_by_key(union_by_key(counts[0], counts[1], "personId"), counts[2], "personId")
     totals = [F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("directed", "written", "billed")]
     return rows.groupBy("personId").agg(*totals)
 

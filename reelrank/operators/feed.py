@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.unions import union_by_key
+
 LATEST_COLUMNS = ("titleId", "averageRating", "numberOfVotes", "snapshot_at", "update_id")
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -56,7 +58,7 @@ def merge_latest(ratings: DataFrame, latest: DataFrame) -> DataFrame:
     kept = ratings.select("titleId", "averageRating", "numberOfVotes").join(
         fresh.select("titleId"), "titleId", "left_anti"
     )
-    return kept.unionByName(fresh)
+    return union_by_key(kept, fresh, "titleId")
 
 
 def utc_day(ts: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.feed import utc_day
 from reelrank.operators.numbering import number_rows
 from reelrank.operators.ranking import MIN_VOTES, MOVIE, ORDER_NAMES, ranking_order, weighted_score
+from reelrank.operators.unions import union_by_key
 
 TOP = 20  # places that count as the top of a day's ranking
 
@@ -35,7 +36,7 @@ def scored_days(
     from_feed = daily.select("titleId", "s.averageRating", "s.numberOfVotes", "since", later.alias("until"))
     first = daily.groupBy("titleId").agg(F.min("since").alias("until"))
     before = ratings.select("titleId", "averageRating", "numberOfVotes").join(first, "titleId", "left")
-    spells = before.withColumn("since", F.lit(None).cast("date")).unionByName(from_feed)
+    spells = union_by_key(before.withColumn("since", F.lit(None).cast("date")), from_feed, "titleId")
     movies = titles.where(F.col("titleType") == title_type).select("titleId", "primaryTitle")
     # One row: the feed days in order.
     days = updates.select(utc_day("snapshot_at").alias("day")).distinct().agg(F.collect_list("day").alias("days"))

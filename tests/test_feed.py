@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from reelrank.operators.unions import union_by_key
 from reelrank.operators import feed
 from reelrank.schemas import RATING_UPDATES
 from reelrank.streaming import feed as streams
@@ -135,3 +136,17 @@ def test_daily_counts_drop_rows_behind_the_watermark(spark, scratch_dir):
     streams.start_daily_counts(streams.feed_stream(spark, feed_dir, 1), out, checkpoint).awaitTermination()
     got = sorted((r.titleId, r.day, r.snapshots) for r in spark.read.parquet(out).collect())
     assert got == [("a", dt.date(2026, 1, 1), 2), ("a", dt.date(2026, 1, 6), 1)]
+
+
+def test_a_union_is_shuffled_by_the_join_after_it(spark):
+    # Both sides are grouped by the key, so Spark would take their union as partitioned.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long").groupBy("k").count()
+        joined = union_by_key(rows, rows, "k").join(rows.withColumnRenamed("count", "m"), "k")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        above = plan[: plan.index("Union")]
+        assert "Exchange" in above
+        assert joined.count() == 4
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
