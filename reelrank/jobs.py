@@ -9,21 +9,24 @@ the session's checkpoint folder (see ``reelrank.workspace``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.idlist import id_list
 from reelrank.operators import credits as cr
-from reelrank.operators import collaboration, feed, history, overview, people, quality, sketches
+from reelrank.operators import collaboration, estimates, feed, history, overview, people, quality, records, similar, sketches
 from reelrank.operators import ranking as rk
 from reelrank.operators.numbering import number_rows
-from reelrank.plans import job, tables
+from reelrank.plans import job, refresh, tables
 from reelrank.plans.reports import ranked_rows
 from reelrank.schemas import Tables
 from reelrank.sources import dumps
 from reelrank.sources.parquet import load_catalogue, read_table
 from reelrank.workspace import new_folder, stored
 
+LOG = logging.getLogger(__name__)
 TOP = 20  # the documented size of the top-movies report
 
 
@@ -214,6 +217,22 @@ def collaboration_distance(spark: SparkSession, folder: str) -> DataFrame:
     return collaboration.collaboration_distance(credits, titles.agg(F.min("place").alias("place")))
 
 
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each ranked movie, the ten others made by most nearly the same people."""
+    t = _tables(spark, folder)
+    titles = _title_places(t)
+    found = similar.similar_titles(collaboration.film_people(titles, t.crew, t.principals, t.people))
+    others = titles.select(F.col("place").alias("similar"), F.col("titleId").alias("similarTitleId"))
+    return found.join(titles, "place").join(others, "similar").select(
+        "titleId", "position", "similarTitleId", "shared", "similarity"
+    )
+
+
+def title_search_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One self-contained record per title with its names, people, characters and rating."""
+    return records.title_search_records(_tables(spark, folder))
+
+
 def _title_places(tables: Tables) -> DataFrame:
     return stored(people.title_places(ranked_rows(tables)), "title-places")
 
@@ -299,6 +318,20 @@ def genre_decade_report(spark: SparkSession, folder: str) -> DataFrame:
     return overview.genre_decade_report(rk.qualifying_titles(rated))
 
 
+def rating_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely rating of every movie that has none; logs the error on movies kept out."""
+    t = _tables(spark, folder)
+    for row in estimates.estimate_errors(t.titles, t.ratings, t.crew).collect():
+        LOG.info("error on %d movies kept out: %.3f; of the mean: %.3f", *row)
+    return estimates.rating_estimates(t.titles, t.ratings, t.crew)
+
+
+def rating_estimate_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """How far estimated ratings are off on movies kept out, beside guessing the mean."""
+    t = _tables(spark, folder)
+    return estimates.estimate_errors(t.titles, t.ratings, t.crew)
+
+
 # -- data quality ----------------------------------------------------------
 
 
@@ -467,6 +500,13 @@ def dump_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("dump", "titleId", "averageRating", "numberOfVotes")
 
 
+def catalogue_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all dumps to the catalogue, store it with both reports, and return the ranking."""
+    root = new_folder(spark, "catalogue")
+    refreshed = refresh.refresh_catalogue(_tables(spark, folder), _lines(spark, folder), root)
+    return job.store_reports(refreshed, root)
+
+
 def stored_dump_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Store every dump file as five typed tables; return the stored titles.
 

@@ -665,3 +665,88 @@ SELECT titleId, averageRating, numberOfVotes, snapshot_at AS valid_from,
        lead(snapshot_at) OVER (PARTITION BY titleId ORDER BY snapshot_at) AS valid_to
 FROM marked WHERE starts
 """
+
+SIMILAR_MOVIES = (
+    _FILM_PEOPLE
+    + """,
+pair AS (SELECT DISTINCT titleId, personId, rank FROM film),
+size AS (SELECT titleId, count(*) AS n FROM pair GROUP BY titleId),
+both_in AS (
+  SELECT a.titleId, b.titleId AS similarTitleId, b.rank, count(*) AS shared
+  FROM pair a JOIN pair b USING (personId) WHERE a.titleId <> b.titleId GROUP BY ALL),
+alike AS (
+  SELECT p.*, CAST(shared AS DOUBLE) / (x.n + y.n - shared) AS similarity
+  FROM both_in p JOIN size x USING (titleId) JOIN size y ON y.titleId = p.similarTitleId)
+SELECT titleId, CAST(row_number() OVER w AS INTEGER) AS position, similarTitleId, shared, similarity
+FROM alike WINDOW w AS (PARTITION BY titleId ORDER BY similarity DESC, rank) QUALIFY row_number() OVER w <= 10
+"""
+)
+
+
+def _values(kind: str) -> str:
+    return rf"coalesce(list(DISTINCT v ORDER BY v) FILTER (WHERE kind = '{kind}' AND v NOT IN ('', '\N')), [])"
+
+
+TITLE_SEARCH_RECORDS = rf"""
+WITH did AS (
+  SELECT titleId, 'director' AS role, unnest({_tokens('directorIds')}) AS personId, NULL AS characters FROM crew
+  UNION SELECT titleId, 'writer', unnest({_tokens('writerIds')}), NULL FROM crew
+  UNION SELECT titleId, category, principalId, characters FROM principals),
+played AS (
+  SELECT titleId, personId, unnest(json_extract(CASE WHEN json_valid(characters) THEN characters END, '$[*]')) AS item
+  FROM did WHERE json_valid(characters) AND characters LIKE '[%'),
+facts AS (
+  SELECT titleId, personId, 'role' AS kind, role AS v FROM did
+  UNION SELECT titleId, personId, 'character', item ->> '$' FROM played WHERE json_type(item) = 'VARCHAR'
+  UNION SELECT d.titleId, d.personId, 'name', p.primaryName FROM did d JOIN people p USING (personId)),
+entry AS (
+  SELECT titleId, struct_pack(personId := personId, names := {_values('name')}, roles := {_values('role')},
+                              characters := {_values('character')}) AS person
+  FROM facts WHERE personId NOT IN ('', '\N') GROUP BY titleId, personId),
+credited AS (SELECT titleId, list(person ORDER BY person.personId) AS people FROM entry GROUP BY titleId),
+told AS (
+  SELECT titleId, 'name' AS kind, primaryTitle AS v FROM titles
+  UNION SELECT titleId, 'name', originalTitle FROM titles
+  UNION SELECT titleId, 'type', titleType FROM titles
+  UNION SELECT titleId, 'year', startYear FROM titles
+  UNION SELECT titleId, 'genre', unnest(string_split(genres, ',')) FROM titles),
+about AS (
+  SELECT titleId, {_values('name')} AS names, {_values('type')} AS types, {_values('year')} AS years, {_values('genre')} AS genres
+  FROM told GROUP BY titleId),
+best AS (
+  SELECT titleId, numberOfVotes AS votes, averageRating AS rating FROM ratings
+  QUALIFY row_number() OVER (PARTITION BY titleId ORDER BY numberOfVotes DESC NULLS LAST, averageRating DESC NULLS LAST) = 1)
+SELECT about.*, votes, rating, coalesce(people, []) AS people
+FROM about LEFT JOIN best USING (titleId) LEFT JOIN credited USING (titleId)
+"""
+
+_TABLE_FIELDS = {
+    "ratings": ("titleId", "averageRating", "numberOfVotes"),
+    "titles": ("titleId", "titleType", "primaryTitle"),
+}
+_FIELD_NUMBERS = {
+    "averageRating": _num("f[2]", False),
+    "numberOfVotes": _num("f[3]", True),
+}
+
+
+def _refreshed(table: str) -> str:
+    fields = ", ".join(f"{_FIELD_NUMBERS.get(c, _text(i + 1))} AS {c}" for i, c in enumerate(_TABLE_FIELDS[table]))
+    return f"""
+new_{table} AS (SELECT {fields} FROM fit WHERE file = '{table}' QUALIFY dump = max(dump) OVER (PARTITION BY f[1])),
+{table} AS (
+  SELECT {', '.join(_TABLE_FIELDS[table])} FROM main.{table} WHERE titleId NOT IN (SELECT titleId FROM new_{table})
+  UNION ALL SELECT * FROM new_{table})"""
+
+
+# The ranking on titles and ratings in which the newest dump that names an id replaces its rows.
+CATALOGUE_REFRESH = (
+    DUMP_LINE_VALIDATION.removesuffix("SELECT * FROM reasons")
+    + ", fit AS (SELECT * FROM data WHERE f[1] <> '' AND line_id NOT IN (SELECT line_id FROM reasons)),"
+    + _refreshed("ratings")
+    + ","
+    + _refreshed("titles")
+    + ","
+    + SCORED_CTES
+    + "SELECT * FROM ranking ORDER BY rank"
+)

@@ -71,13 +71,16 @@ NUMERIC_FIELDS = {
 }
 
 
-def validate_lines(lines: DataFrame) -> DataFrame:
-    """One row per (data line, reason) for lines that do not fit their file.
+NO_ID = "no_id"  # the reason for a line whose first field is empty
+
+
+def check_lines(lines: DataFrame) -> DataFrame:
+    """The data lines with ``reasons``, an array that is empty for lines that fit their file.
 
     Reasons: ``field_count`` (the tab-separated count differs from the
     schema), ``bad_number`` (a numeric field is not empty, not ``\\N`` and
     not a plain number), ``open_quote`` (a field starts with a double quote
-    and does not end with one).  Lines with no reason are absent.
+    and does not end with one).
     """
     rows = data_lines(lines).withColumn("__f", F.split(F.col("__text"), "\t", -1))
     expected = F.create_map(*[x for k, s in FILE_SCHEMAS.items() for x in (F.lit(k), F.lit(len(s.fields)))])
@@ -103,9 +106,19 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         ),
         lambda r: r.isNotNull(),
     )
-    return rows.select(
-        "line_id", "dump", "file", "line_no", F.explode(reasons).alias("reason")
-    )
+    return rows.select(*lines.columns, reasons.alias("reasons"))
+
+
+def validate_lines(lines: DataFrame) -> DataFrame:
+    """One row per (data line, reason of ``check_lines``); lines with no reason are absent."""
+    return check_lines(lines).select("line_id", "dump", "file", "line_no", F.explode("reasons").alias("reason"))
+
+
+def check_updates(lines: DataFrame) -> DataFrame:
+    """``check_lines`` for lines that update a table by id: an empty first field is ``no_id``."""
+    empty = _text().startswith("\t")
+    reasons = F.when(empty, F.array_append("reasons", F.lit(NO_ID))).otherwise(F.col("reasons"))
+    return check_lines(lines).withColumn("reasons", reasons)
 
 
 def quarantine_counts(rejected: DataFrame) -> DataFrame:

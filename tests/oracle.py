@@ -38,6 +38,8 @@ def _norm(v, digits=None):
         return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        v = tuple(v.values())  # a struct, which Spark returns as a row
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v

@@ -79,6 +79,9 @@ CASES = {
     "ranking_history": (jobs.ranking_history, sql.RANKING_HISTORY),
     "top20_spells": (jobs.top20_spells, sql.TOP20_SPELLS),
     "rating_periods": (jobs.rating_periods, sql.RATING_PERIODS),
+    "similar_movies": (jobs.similar_movies, sql.SIMILAR_MOVIES),
+    "title_search_records": (jobs.title_search_records, sql.TITLE_SEARCH_RECORDS),
+    "catalogue_refresh": (jobs.catalogue_refresh, sql.CATALOGUE_REFRESH),
     "genre_decade_report": (jobs.genre_decade_report, sql.GENRE_DECADE_REPORT),
     "ranking_exclusions": (jobs.ranking_exclusions, sql.RANKING_EXCLUSIONS),
 }
