@@ -23,13 +23,14 @@ def _present(value: Column) -> Column:
 
 def _listed(values: Column) -> Column:
     """The distinct values that are present, in binary order; an empty list for NULL."""
-    kept = F.array_sort(F.array_distinct(F.filter(values, _present)))
+    kept = F.sort_array(F.array_distinct(F.filter(values, _present)))
     return F.coalesce(kept, F.array().cast("array<string>"))
 
 
 def json_strings(text: Column) -> Column:
     """The strings of a JSON list; NULL for any other text.  Items that aren't strings give NULL items."""
-    items = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    parsed = F.when(text.contains("["), F.try_parse_json(text))  # most texts hold no list
+    items = F.try_variant_get(parsed, "$", "array<variant>")
     return F.transform(items, lambda v: F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string")))
 
 
@@ -42,19 +43,19 @@ def title_people(crew: DataFrame, principals: DataFrame, people: DataFrame) -> D
     """
     billed = principals.select("titleId", F.col("principalId").alias("personId"), F.col("category").alias("role"), "characters")
     rows = crew_person_rows(crew).unionByName(billed, allowMissingColumns=True).where(_present(F.col("personId")))
-    credits = rows.groupBy("titleId", "personId").agg(
-        F.collect_set("role").alias("roles"), F.collect_set("characters").alias("characters")
-    )
+    credits = rows.groupBy("titleId", "personId").agg(F.collect_set(F.struct("role", "characters")).alias("credits"))
     named = people.groupBy("personId").agg(F.collect_set("primaryName").alias("names"))
     joined = stored(credits, "title-credits").join(stored(named, "names"), "personId", "left")
-    characters = F.flatten(F.filter(F.transform("characters", json_strings), lambda c: c.isNotNull()))
+    characters = F.flatten(F.filter(F.transform("credits.characters", json_strings), lambda c: c.isNotNull()))
     person = F.struct(
         "personId",
         _listed(F.col("names")).alias("names"),
-        _listed(F.col("roles")).alias("roles"),
+        _listed(F.col("credits.role")).alias("roles"),
         _listed(characters).alias("characters"),
     )
-    return joined.groupBy("titleId").agg(F.array_sort(F.collect_list(person)).alias("people"))
+    # Lists of so few people don't shrink before the shuffle, so they are made after it.
+    by_title = joined.select("titleId", person.alias("person")).repartition("titleId")
+    return by_title.groupBy("titleId").agg(F.sort_array(F.collect_list("person")).alias("people"))
 
 
 def title_search_records(tables: Tables) -> DataFrame:
@@ -63,17 +64,17 @@ def title_search_records(tables: Tables) -> DataFrame:
     ``votes`` and ``rating`` come from the title's ratings row with the most
     votes, then the highest rating.
     """
-    titles = tables.titles.groupBy("titleId").agg(
-        *[F.collect_set(c).alias(c) for c in ("primaryTitle", "originalTitle", "titleType", "startYear", "genres")]
-    )
+    row = F.struct("primaryTitle", "originalTitle", "titleType", "startYear", "genres")
+    titles = tables.titles.groupBy("titleId").agg(F.collect_set(row).alias("rows"))
+    genres = F.filter("rows.genres", lambda g: g.isNotNull())
     rated = tables.ratings.groupBy("titleId").agg(F.max(F.struct("numberOfVotes", "averageRating")).alias("best"))
     people = title_people(tables.crew, tables.principals, tables.people)
     return titles.join(rated, "titleId", "left").join(people, "titleId", "left").select(
         "titleId",
-        _listed(F.concat("primaryTitle", "originalTitle")).alias("names"),
-        _listed(F.col("titleType")).alias("types"),
-        _listed(F.col("startYear")).alias("years"),
-        _listed(F.flatten(F.transform("genres", lambda g: F.split(g, ",", -1)))).alias("genres"),
+        _listed(F.concat("rows.primaryTitle", "rows.originalTitle")).alias("names"),
+        _listed(F.col("rows.titleType")).alias("types"),
+        _listed(F.col("rows.startYear")).alias("years"),
+        _listed(F.flatten(F.transform(genres, lambda g: F.split(g, ",", -1)))).alias("genres"),
         F.col("best.numberOfVotes").alias("votes"),
         F.col("best.averageRating").alias("rating"),
         F.coalesce("people", F.array().cast(PERSON)).alias("people"),

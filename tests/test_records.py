@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelrank.operators.records import title_search_records
+from reelrank.operators.records import title_people, title_search_records
 from reelrank.schemas import CREW, PEOPLE, PRINCIPALS, RATINGS, TITLES, Tables
 
 
@@ -50,3 +50,10 @@ def test_records(spark):
 def test_repeated_rows_change_nothing(spark):
     once, twice = (sorted(title_search_records(_tables(spark, n)).collect()) for n in (1, 2))
     assert once == twice
+
+
+def test_people_are_listed_after_their_shuffle(spark):
+    # Lists made before it would be sorted, written and merged without getting shorter.
+    t = _tables(spark, 1)
+    plan = title_people(t.crew, t.principals, t.people)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_collect_list") < plan.index("Exchange")
