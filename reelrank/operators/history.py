@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.feed import utc_day
-from reelrank.operators.numbering import number_rows
+from reelrank.operators.numbering import expand_copies, number_rows
 from reelrank.operators.ranking import MIN_VOTES, MOVIE, ORDER_NAMES, ranking_order, weighted_score
 from reelrank.operators.unions import union_by_key
+from reelrank.workspace import stored
 
 TOP = 20  # places that count as the top of a day's ranking
 
@@ -17,18 +18,25 @@ def ranking_history(
     titles: DataFrame, ratings: DataFrame, updates: DataFrame, *, min_votes: int = MIN_VOTES, title_type: str = MOVIE
 ) -> DataFrame:
     """One ranking per feed day, ``day`` first, however late snapshots arrived."""
-    scored = scored_days(titles, ratings, updates, min_votes=min_votes, title_type=title_type)
-    return number_rows(scored, ranking_order(), ORDER_NAMES, within=["day"])
+    scored = _counted_days(titles, ratings, updates, min_votes, title_type)
+    return number_rows(scored, ranking_order(), ORDER_NAMES, within=["day"], copies="copies")
 
 
 def scored_days(
     titles: DataFrame, ratings: DataFrame, updates: DataFrame, *, min_votes: int = MIN_VOTES, title_type: str = MOVIE
 ) -> DataFrame:
-    """The rows of every feed day's ranking with their score, before they are numbered.
+    """The rows of every feed day's ranking with their score, before they are numbered."""
+    return expand_copies(_counted_days(titles, ratings, updates, min_votes, title_type), "copies", "copy").drop("copy")
+
+
+def _counted_days(titles: DataFrame, ratings: DataFrame, updates: DataFrame, min_votes: int, title_type: str) -> DataFrame:
+    """``scored_days`` with equal rows as one row and their number in ``copies``.
 
     A title's rating holds from the day of its snapshot to the day before its
     next one; until its first snapshot the ratings table holds.  Each of these
-    spells is turned into its days, so no day is computed on its own.
+    spells is turned into its days, so no day is computed on its own.  The
+    spells are stored, as they are far fewer than the days' rows that the means
+    and the scores make of them.
     """
     newest = F.max(F.struct("snapshot_at", "received_at", "update_id", "averageRating", "numberOfVotes"))
     daily = updates.groupBy("titleId", utc_day("snapshot_at").alias("since")).agg(newest.alias("s"))
@@ -40,13 +48,18 @@ def scored_days(
     movies = titles.where(F.col("titleType") == title_type).select("titleId", "primaryTitle")
     # One row: the feed days in order.
     days = updates.select(utc_day("snapshot_at").alias("day")).distinct().agg(F.collect_list("day").alias("days"))
+    values = ["titleId", "averageRating", "numberOfVotes", "primaryTitle"]
+    counted = spells.join(movies, "titleId").groupBy(*values, "since", "until").agg(F.count("*").alias("copies"))
+    tasks = int(titles.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # the files are small, the days' rows many
     rated = (
-        spells.join(movies, "titleId")
+        stored(counted, "rated-spells")
+        .repartition(tasks, "titleId")
         .join(F.broadcast(days))
-        .select("titleId", "averageRating", "numberOfVotes", "primaryTitle", F.explode(F.filter("days", _within)).alias("day"))
+        .select(*values, "copies", F.explode(F.filter("days", _within)).alias("day"))
     )
-    votes = F.col("numberOfVotes")
-    mean = F.try_divide(F.sum(votes).cast("double"), F.count(votes).cast("double"))
+    votes, copies = F.col("numberOfVotes"), F.col("copies")
+    counts = F.sum(F.when(votes.isNotNull(), copies))
+    mean = F.try_divide(F.sum(votes * copies).cast("double"), counts.cast("double"))
     means = rated.groupBy("day").agg(mean.alias("mean"))
     # One row per feed day, as in ``days``.
     return rated.where(votes >= min_votes).join(F.broadcast(means), "day").select(
@@ -56,6 +69,7 @@ def scored_days(
         "numberOfVotes",
         "primaryTitle",
         weighted_score(votes, F.col("mean"), F.col("averageRating")).alias("rankingValue"),
+        "copies",
     )
 
 

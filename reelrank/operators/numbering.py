@@ -16,7 +16,8 @@ task.  ``number_rows`` gives the same numbers with a distributed plan:
 4. total the copies of every (partition, group) block -- at most
    ``partitions + groups`` small rows -- and add up the blocks that precede
    it in the same group;
-5. join those offsets back and expand every distinct row into its copies,
+5. join those offsets back, which only a partition's first group can have, so
+   they are few enough to broadcast, and expand every distinct row into its copies,
    numbered offset + running sum + 1 .. + copies, in chunks of at most
    ``chunk`` rows so no row expands into one huge array.
 
@@ -137,17 +138,23 @@ def number_rows(
     name: str = "rank",
     partitions: int | None = None,
     chunk: int = CHUNK,
+    copies: str | None = None,
 ) -> DataFrame:
     """Append ``name`` = 1..n in ``order``, restarting in every ``within`` group.
 
     ``order_names`` lists the columns ``order`` sorts on, so that the other
     columns can serve as the deterministic tie-break.  Rows equal in every
-    column take consecutive numbers.
+    column take consecutive numbers.  If equal rows have been collapsed already,
+    ``copies`` names the column with their number; it is dropped.
     """
     n = _partitions(df, partitions)
+    counted = df
+    df = df.drop(copies) if copies else df
     cols = df.columns
     flat = all(isinstance(f.dataType, _ORDERABLE) for f in df.schema.fields)
-    if flat:
+    if copies:
+        distinct = counted.withColumnRenamed(copies, _COPIES)
+    elif flat:
         distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
     else:
         # Rows with map or nested columns cannot be grouped; number them as they are.
@@ -177,17 +184,16 @@ def number_rows(
     blocks = blocks.select(
         F.col(_PART).alias("__bpart"),
         *[F.col(c).alias(f"__g_{c}") for c in within],
-        F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_BEFORE),
-    )
+        F.sum(_COUNT).over(earlier).alias(_BEFORE),
+    ).where(F.col(_BEFORE).isNotNull())
     cond = running[_PART] == blocks["__bpart"]
     for c in within:
         cond = cond & running[c].eqNullSafe(blocks[f"__g_{c}"])
-    # Without groups the block table has one row per range partition.  With groups
-    # the join key holds the partition, so no key has more rows than a partition.
-    side = blocks if within else F.broadcast(blocks)
-    joined = running.join(side, cond)
+    # A group's rows lie in neighbouring partitions, so only the first group of a
+    # partition has rows in earlier ones: at most one row per range partition.
+    joined = running.join(F.broadcast(blocks), cond, "left")
 
-    start = F.col(_BEFORE) + F.col(_LOCAL)  # rows before this one in its group
+    start = F.coalesce(F.col(_BEFORE), F.lit(0)) + F.col(_LOCAL)  # rows before this one in its group
     expanded = expand_copies(joined.select(*cols, start.alias(_FIRST), _COPIES), _COPIES, name, chunk)
     numbered = expanded.select(*cols, (F.col(_FIRST) + F.col(name)).alias(name))
     return numbered.withColumn(name, F.col(name).cast("int"))

@@ -157,3 +157,16 @@ def test_ranks_hold_under_filters_joins_and_without_exchange_reuse(spark):
             assert both.where("rank <> again").count() == 0 and both.count() == 400
         finally:
             spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_numbers_in_groups_move_the_rows_once(spark):
+    rows = spark.range(1000).selectExpr("id % 3 AS g", "id AS v", "id % 2 + 1 AS n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = number_rows(rows, [F.col("v").asc()], ["v"], within=["g"], partitions=7, copies="n")
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, numbered.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    copied = {g: [v for v in range(g, 1000, 3) for _ in range(v % 2 + 1)] for g in range(3)}
+    assert got == [(g, v, i) for g in range(3) for i, v in enumerate(copied[g], 1)]
