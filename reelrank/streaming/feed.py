@@ -24,7 +24,9 @@ that runs twice (written, then stopped before its commit) changes nothing.
   watermark: a day is emitted once the watermark passes its end, and a row
   is dropped when it is older than the watermark that was in force before
   the previous batch (Spark's rule for stateful operators, which never
-  drops a row the previous batch could still have counted).
+  drops a row the previous batch could still have counted).  Every batch
+  stores the state of every partition anew, however few rows it holds, so
+  ``partitions`` can be set to what the feed needs.
 """
 
 from __future__ import annotations
@@ -50,6 +52,7 @@ TOP = "top_movies"
 BATCH = "batch_id"
 COVERED = "up_to_batch"
 COMPACT_EVERY = 20  # batches between snapshots of the changelog
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SNAPSHOT_SCHEMA = T.StructType([*schemas.RATING_UPDATES.fields, T.StructField(COVERED, T.LongType())])
 
@@ -193,9 +196,20 @@ def daily_counts(feed: DataFrame, watermark: str = "2 days") -> DataFrame:
 
 
 def start_daily_counts(
-    feed: DataFrame, path: str, checkpoint: str, *, watermark: str = "2 days", available_now: bool = True
+    feed: DataFrame,
+    path: str,
+    checkpoint: str,
+    *,
+    watermark: str = "2 days",
+    available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append closed (title, day) counts to Parquet files in ``path``, exactly once."""
+    """Append closed (title, day) counts to Parquet files in ``path``, exactly once.
+
+    ``partitions`` is the number of partitions the counts are kept in, at most
+    the session's shuffle partitions, which are the default.  It is fixed by
+    the stream's first start.
+    """
     writer = (
         daily_counts(feed, watermark)
         .writeStream.outputMode("append")
@@ -204,4 +218,12 @@ def start_daily_counts(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    if partitions is None:
+        return writer.start()
+    conf = feed.sparkSession.conf
+    usual = conf.get(SHUFFLE_PARTITIONS)
+    conf.set(SHUFFLE_PARTITIONS, str(min(partitions, int(usual))))
+    try:
+        return writer.start()  # the stream keeps the settings of its start
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, usual)

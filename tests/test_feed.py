@@ -138,6 +138,22 @@ def test_daily_counts_drop_rows_behind_the_watermark(spark, scratch_dir):
     assert got == [("a", dt.date(2026, 1, 1), 2), ("a", dt.date(2026, 1, 6), 1)]
 
 
+def test_daily_counts_keep_their_partitions(spark, scratch_dir):
+    feed_dir = os.path.join(scratch_dir, "feed")
+    out = os.path.join(scratch_dir, "daily")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    usual = spark.conf.get(streams.SHUFFLE_PARTITIONS)
+    for day, partitions in ((1, 2), (9, 3)):  # the second start goes on with the state of the first
+        _write_feed_in_parts(spark, feed_dir, [[(day, "a", 5.0, 1, _t(day), _t(day))]])
+        stream = streams.feed_stream(spark, feed_dir, 1)
+        q = streams.start_daily_counts(stream, out, checkpoint, partitions=partitions)
+        q.awaitTermination()
+        state = [o.numShufflePartitions for p in q.recentProgress for o in p.stateOperators]
+        assert state and set(state) == {2}
+        assert spark.conf.get(streams.SHUFFLE_PARTITIONS) == usual
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("a", dt.date(2026, 1, 1), 1)]
+
+
 def test_a_union_is_shuffled_by_the_join_after_it(spark):
     # Both sides are grouped by the key, so Spark would take their union as partitioned.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
